@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import glob
 import os
 
@@ -18,6 +19,14 @@ def duck(base: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _cell(x):
+    if x is None or x is pd.NaT or (isinstance(x, float) and pd.isna(x)):
+        return None
+    if isinstance(x, (float, decimal.Decimal)):
+        return f"{float(x):.6f}"
+    return str(x)
+
+
 def _normal(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -26,10 +35,8 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]").astype(str)
-        elif pd.api.types.is_float_dtype(s):
-            out[c] = s.round(6)
         else:
-            out[c] = s.map(lambda x: None if x is None or (isinstance(x, float) and pd.isna(x)) else str(x))
+            out[c] = s.map(_cell)
     out = out.astype(object).where(pd.notna(out), None)
     return out.sort_values(list(out.columns), key=lambda s: s.astype(str)).reset_index(drop=True)
 
