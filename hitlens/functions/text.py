@@ -6,6 +6,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,3 +56,16 @@ def percent_decode(c: Column | str) -> Column:
     c = col_of(c)
     protected = F.replace(c, F.lit("+"), F.lit("%2B"))
     return F.coalesce(F.try_url_decode(protected), c)
+
+
+def day_start(day) -> Column:
+    """Timestamp literal of 00:00 UTC on `day` (a date or 'yyyy-MM-dd'); foldable, so scans can use it."""
+    d = _dt.date.fromisoformat(day) if isinstance(day, str) else day
+    return F.lit(_dt.datetime(d.year, d.month, d.day, tzinfo=_dt.timezone.utc))
+
+
+def on_utc_day(ts: Column | str, day) -> Column:
+    """ts falls on the UTC calendar day `day`; written as a range so parquet scans can skip row groups."""
+    d = _dt.date.fromisoformat(day) if isinstance(day, str) else day
+    t = col_of(ts)
+    return (t >= day_start(d)) & (t < day_start(d + _dt.timedelta(days=1)))
