@@ -20,10 +20,14 @@ def duck(base: str, sql: str) -> pd.DataFrame:
 
 
 def _cell(x):
-    if x is None or x is pd.NaT or (isinstance(x, float) and pd.isna(x)):
+    if x is None or x is pd.NaT or (isinstance(x, float) and x != x):
         return None
     if isinstance(x, (float, decimal.Decimal)):
         return f"{float(x):.6f}"
+    if hasattr(x, "tolist") and not isinstance(x, str):
+        x = x.tolist()
+    if isinstance(x, (list, tuple)):
+        return str([_cell(v) for v in x])
     return str(x)
 
 
