@@ -165,7 +165,7 @@ WITH r AS (
   SELECT page_id, view_id, report, report_date,
     CAST(json_extract(rep, '$.columnHeader.dimensions') AS VARCHAR[]) AS dh,
     list_transform(CAST(json_extract(rep, '$.columnHeader.metricHeader.metricHeaderEntries') AS JSON[]),
-                   e -> json_extract_string(e, '$.name')) AS mh,
+                   lambda e: json_extract_string(e, '$.name')) AS mh,
     CAST(json_extract(rep, '$.data.rows') AS JSON[]) AS rws
   FROM r
 ), x AS (
