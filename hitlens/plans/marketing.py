@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hitlens.functions.jalali import jalali_parts
 from hitlens.functions.text import fit, strip, utc_date, whole_number
+from hitlens.operators.keyed import missing_keys, update_by_key
 from hitlens.sources.tables import read_table
 
 # Attribution key columns and the widths they are cut to for loading.
@@ -136,11 +137,6 @@ def campaigns_by_jalali_month(report: DataFrame) -> DataFrame:
     return g.withColumn("open_rate", _ratio("opened", "sent")).withColumn("click_rate", _ratio("clicks", "sent"))
 
 
-def missing_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """Source rows whose key the target lacks."""
-    return source.join(target.select(key).distinct(), key, "left_anti")
-
-
 def insert_late_rows(source: DataFrame, target: DataFrame, key: str = "ID", day_col: str = "Date") -> DataFrame:
     """Rows of the target's last day that the source has and the target lacks.
 
@@ -156,25 +152,6 @@ def insert_late_rows(source: DataFrame, target: DataFrame, key: str = "ID", day_
     return missing_keys(src, tgt, key)
 
 
-def update_by_key(target: DataFrame, changes: DataFrame, key: str, cols: list[str], scope=None) -> DataFrame:
-    """Overwrite `cols` of target rows whose key is in `changes`; never inserts.
-
-    `scope` optionally limits which target rows may change. Changes holding
-    a key twice are rejected.
-    """
-    repeated = changes.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
-    if repeated:
-        raise ValueError(f"changes hold repeated values of {key}")
-    new = changes.select(key, *[F.col(c).alias(f"_new_{c}") for c in cols]).withColumn("_matched", F.lit(True))
-    j = target.join(new, key, "left")
-    hit = F.coalesce(F.col("_matched"), F.lit(False))
-    if scope is not None:
-        hit = hit & scope
-    return j.select(
-        *[F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c) for c in target.columns]
-    )
-
-
 def refresh_maturing(target: DataFrame, source: DataFrame, as_of, days: int = 45, lag: int = 2) -> DataFrame:
     """Refresh counters and rates of target campaigns dated as_of - days through as_of - lag."""
     d = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
