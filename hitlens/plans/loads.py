@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.functions.text import day_start, utc_date
-from hitlens.plans.traffic import page_type_traffic
+from hitlens.plans.traffic import PAGE_TYPE_TRAFFIC_SQL, page_type_traffic
 from hitlens.sources.sinks import append_days, replace_days
+from hitlens.sources.tables import read_hits
 
 JOB_LAGS = {"ga": 2, "attribution": 3}
 GA_TOLERANCE = 0.001
@@ -174,3 +175,24 @@ def append_new_days(spark: SparkSession, report: DataFrame, path: str, as_of, de
     if days:
         append_days(spark, report.where(F.col(date_col).isin(days)), path, date_col)
     return days
+
+
+BACKFILL_FIRST_RUN = "2024-02-11"
+BACKFILL_LAST_RUN = "2024-04-16"
+
+
+def daily_backfill_job(spark: SparkSession, base: str, first_run=BACKFILL_FIRST_RUN,
+                       last_run=BACKFILL_LAST_RUN) -> DataFrame:
+    """Page-type traffic as left by daily runs from first_run through last_run over the arrived hits."""
+    return backfilled_page_traffic(read_hits(spark, base), first_run, last_run)
+
+
+# Reference SQL (DuckDB): each day counted from the hits that arrived before its last restatement.
+_ARRIVED_BY_LAST_RESTATEMENT = """WITH h AS (
+  SELECT DISTINCT ON (hit_id) * FROM hits
+  WHERE CAST(ts AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-02-08' AND DATE '2024-04-16'
+    AND loaded_at < CAST(least(CAST(ts AT TIME ZONE 'UTC' AS DATE) + 3, DATE '2024-04-16') AS TIMESTAMP) AT TIME ZONE 'UTC'
+)"""
+DAILY_BACKFILL_SQL = PAGE_TYPE_TRAFFIC_SQL.replace(
+    "WITH h AS (\n  SELECT DISTINCT ON (hit_id) * FROM hits\n)", _ARRIVED_BY_LAST_RESTATEMENT, 1
+)
