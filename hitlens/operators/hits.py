@@ -1,14 +1,16 @@
 """Hit-level operators: deduplication, visits, first hits and search outcomes.
 
 Visits are computed without ever holding one user's history in one task.
-A visit never crosses a UTC day, and within a day it only depends on the
-gaps between consecutive hits, so hits are cut into fixed time buckets per
-(user_id, view_id). Gaps and visit starts inside a bucket come from one
-window over the bucket; the first hit of each bucket is settled by a small
-per-bucket table (one row per user, view and bucket) that carries the last
-time, visit count and visit fields across bucket edges. A monitoring account
-holding a large share of all hits is then spread over many buckets instead
-of one partition.
+A visit never crosses a UTC day and only breaks where more than the gap
+passes between consecutive hits. Hits are cut into fixed time buckets no
+longer than the gap and dividing the day, so two hits of one bucket are
+always closer than the gap: a bucket never holds a visit break and belongs
+to exactly one visit. Visits therefore follow from one row per (user_id,
+view_id, bucket) - its first and last hit, combined map-side before the
+shuffle - and a window over those bucket rows that marks which buckets
+start a visit and numbers them. The bucket rows are joined back to the
+hits. A monitoring account holding a large share of all hits adds one row
+per bucket to the window, not its hits.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ def assign_visits(
     hits: DataFrame,
     gap_minutes: int = VISIT_GAP_MINUTES,
     visit_fields: tuple[str, ...] = DEFAULT_VISIT_FIELDS,
-    bucket_minutes: int = BUCKET_MINUTES,
+    bucket_minutes: int | None = None,
 ) -> DataFrame:
     """Deduplicate hits and assign each to a visit.
 
@@ -49,86 +51,45 @@ def assign_visits(
     - session_start: ts of the visit's first hit
     - visit: struct of the visit's first hit (ts, hit_id and `visit_fields`)
     - is_visit_last: no later hit in the same visit
-    - time_bucket: the bucket the hit was stitched in
+    - time_bucket: the hit's time bucket
     """
-    if (24 * 60) % bucket_minutes:
-        raise ValueError("bucket_minutes must divide a day")
+    if bucket_minutes is None:
+        bucket_minutes = max(b for b in range(1, BUCKET_MINUTES + 1) if (24 * 60) % b == 0 and b <= gap_minutes)
+    if (24 * 60) % bucket_minutes or bucket_minutes > gap_minutes:
+        raise ValueError("bucket_minutes must divide a day and be at most gap_minutes")
     gap_us = gap_minutes * 60 * 1_000_000
     bucket_us = bucket_minutes * 60 * 1_000_000
     keys = ["user_id", "view_id", "time_bucket"]
 
-    attrs = F.struct(F.col("ts"), F.col("hit_id"), *[F.col(c) for c in visit_fields])
-    h = (
-        hits.withColumn("time_bucket", F.floor(_micros("ts") / F.lit(bucket_us)).cast("long"))
-        .withColumn("date", utc_date("ts"))
-        .repartition(*keys)
-        # copies share user, view and time, so this is deduplication by hit_id
-        .dropDuplicates(keys + ["hit_id"])
-    )
-
-    w1 = Window.partitionBy(*keys).orderBy("ts", "hit_id")
-    running = w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_ts = F.lag("ts").over(w1)
-    next_ts = F.lead("ts").over(w1)
-    h = (
-        h.withColumn("_prev_ts", prev_ts)
-        .withColumn("_next_ts", next_ts)
-        .withColumn(
-            "_inner_start",
-            F.col("_prev_ts").isNotNull() & ((_micros("ts") - _micros("_prev_ts")) > gap_us),
-        )
-        .withColumn("_attrs", attrs)
-    )
-    h = h.withColumn("_inner_rank", F.sum(F.col("_inner_start").cast("int")).over(running)).withColumn(
-        "_inner_attrs", F.last(F.when(F.col("_inner_start"), F.col("_attrs")), ignorenulls=True).over(running)
+    stamped = hits.withColumn("time_bucket", F.floor(_micros("ts") / F.lit(bucket_us)).cast("long"))
+    buckets = stamped.groupBy(*keys).agg(
+        F.min(F.struct("ts", "hit_id", *visit_fields)).alias("_first"),
+        F.max(F.struct("ts", "hit_id")).alias("_last"),
     )
-
-    buckets = h.groupBy(*keys, "date").agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.sum(F.col("_inner_start").cast("int")).alias("n_inner"),
-        F.min("_attrs").alias("first_attrs"),
-        F.max(F.when(F.col("_inner_start"), F.col("_attrs"))).alias("end_inner_attrs"),
-    )
-    w2 = Window.partitionBy("user_id", "view_id").orderBy("time_bucket")
-    before = w2.rowsBetween(Window.unboundedPreceding, -1)
-    first_is_start = (
-        F.lag("last_ts").over(w2).isNull()
-        | (F.lag("date").over(w2) != F.col("date"))
-        | ((_micros("first_ts") - _micros(F.lag("last_ts").over(w2))) > gap_us)
-    )
-    buckets = buckets.withColumn("first_is_start", first_is_start)
-    buckets = (
-        buckets.withColumn("_starts", F.col("n_inner") + F.col("first_is_start").cast("long"))
-        .withColumn(
-            "_end_attrs",
-            F.coalesce(F.col("end_inner_attrs"), F.when(F.col("first_is_start"), F.col("first_attrs"))),
-        )
-        .withColumn("_before", F.coalesce(F.sum("_starts").over(before), F.lit(0)))
-        .withColumn("_carried", F.last("_end_attrs", ignorenulls=True).over(before))
-        .withColumn("_next_first_is_start", F.lead("first_is_start").over(w2))
+    w = Window.partitionBy("user_id", "view_id").orderBy("time_bucket")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_last = F.lag("_last").over(w)
+    starts = (
+        prev_last.isNull()
+        | (utc_date(prev_last["ts"]) != utc_date(F.col("_first.ts")))
+        | ((_micros(F.col("_first.ts")) - _micros(prev_last["ts"])) > gap_us)
     )
+    buckets = buckets.withColumn("_starts", starts)
     buckets = buckets.select(
         *keys,
-        (F.col("_before") + F.col("first_is_start").cast("long")).alias("_base_index"),
-        F.when(F.col("first_is_start"), F.col("first_attrs")).otherwise(F.col("_carried")).alias("_entry_attrs"),
-        F.coalesce(F.col("_next_first_is_start"), F.lit(True)).alias("_exit_at_edge"),
-    ).repartition(*keys)
-
-    out = h.join(buckets, keys)
-    visit = F.when(F.col("_inner_rank") > 0, F.col("_inner_attrs")).otherwise(F.col("_entry_attrs"))
-    is_last = F.when(F.col("_next_ts").isNull(), F.col("_exit_at_edge")).otherwise(
-        (_micros("_next_ts") - _micros("ts")) > gap_us
+        F.col("_last").alias("_bucket_last"),
+        F.sum(F.col("_starts").cast("int")).over(upto).cast("int").alias("session_index"),
+        F.last(F.when(F.col("_starts"), F.col("_first")), ignorenulls=True).over(upto).alias("visit"),
+        F.coalesce(F.lead("_starts").over(w), F.lit(True)).alias("_next_starts"),
     )
+
+    h = stamped.repartition(*keys).dropDuplicates(keys + ["hit_id"]).withColumn("date", utc_date("ts"))
+    out = h.join(buckets.repartition(*keys), keys)
+    is_last = (F.struct("ts", "hit_id") == F.col("_bucket_last")) & F.col("_next_starts")
     return (
-        out.withColumn("session_index", (F.col("_base_index") + F.col("_inner_rank")).cast("int"))
-        .withColumn("visit", visit)
-        .withColumn("session_start", F.col("visit.ts"))
+        out.withColumn("session_start", F.col("visit.ts"))
         .withColumn("is_visit_last", is_last)
-        .drop(
-            "_prev_ts", "_next_ts", "_inner_start", "_attrs", "_inner_rank", "_inner_attrs",
-            "_base_index", "_entry_attrs", "_exit_at_edge",
-        )
+        .drop("_bucket_last", "_next_starts")
     )
 
 

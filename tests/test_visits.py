@@ -57,7 +57,7 @@ def made_up_hits(spark):
     return spark.createDataFrame(rows, SCHEMAS["hits"])
 
 
-@pytest.mark.parametrize("bucket", [1, 15, 60, 1440])
+@pytest.mark.parametrize("bucket", [1, 5, 15, 30])
 def test_buckets_agree_with_whole_history(spark, bucket):
     hits = made_up_hits(spark)
     got = assign_visits(hits, visit_fields=("page_path", "source", "medium"), bucket_minutes=bucket).select(
@@ -70,6 +70,11 @@ def test_buckets_agree_with_whole_history(spark, bucket):
     assert a == b
 
 
+def test_bucket_longer_than_gap_is_refused(spark):
+    with pytest.raises(ValueError):
+        assign_visits(made_up_hits(spark), bucket_minutes=60)
+
+
 def test_gap_rules(spark):
     s = {r.hit_id: r.session_index for r in sessionize(made_up_hits(spark)).collect()}
     assert s[1] == s[2] == 1
