@@ -77,13 +77,13 @@ def expand_cart_payload(hits: DataFrame) -> DataFrame:
 
 
 def _payload_urls(hits: DataFrame) -> DataFrame:
-    p = payloads(hits)
-    j = json_payload(F.col("payload"))
-    d = delimited_fields(F.col("payload"))
+    p = payloads(hits).select(
+        "hit_id", json_payload(F.col("payload")).alias("j"), delimited_fields(F.col("payload")).alias("d")
+    )
     return p.select(
         "hit_id",
-        F.coalesce(j["page-path"], F.get(d, 0)).alias("url"),
-        F.coalesce(j["referrer-path"], F.get(d, 1)).alias("referrer"),
+        F.coalesce(F.col("j.page-path"), F.get("d", 0)).alias("url"),
+        F.coalesce(F.col("j.referrer-path"), F.get("d", 1)).alias("referrer"),
     )
 
 
@@ -141,8 +141,8 @@ def ad_click_id(url: Column, site_host: Column) -> Column:
     )
 
 
-def classify_referrer(ref: Column, site_host: Column) -> Column:
-    """struct(referrer_type, referrer_key): first matching site page rule, ad click, home page, search engine, other."""
+def classify_referrer(ref: Column, site_host: Column) -> tuple[Column, Column]:
+    """(referrer type, referrer key): first matching site page rule, ad click, home page, search engine, other."""
     site = F.get(page_matches(ref, CART_PAGE_RULES), 0)
     site_ok = site.isNotNull() & ~is_login_path(ref)
     click = ad_click_id(ref, site_host)
@@ -165,15 +165,17 @@ def classify_referrer(ref: Column, site_host: Column) -> Column:
         .when(home.isNotNull(), F.lit("/"))
         .when(engine_key.isNotNull(), engine_key)
     )
-    return F.struct(rtype.alias("referrer_type"), rkey.alias("referrer_key"))
+    return rtype, rkey
 
 
 def classify_referrers(hits: DataFrame) -> DataFrame:
     """Referrer class and key of each JSON add-to-cart payload."""
     e = expand_cart_payload(hits).where(F.col("referrer_path").isNotNull())
-    c = classify_referrer(F.col("referrer_path"), _host(F.col("page_path")))
-    return e.select("hit_id", "date", F.col("referrer_path").alias("referrer"), c["referrer_type"].alias("referrer_type"),
-                    c["referrer_key"].alias("referrer_key"))
+    rtype, rkey = classify_referrer(F.col("referrer_path"), _host(F.col("page_path")))
+    return e.select(
+        "hit_id", "date", F.col("referrer_path").alias("referrer"),
+        rtype.alias("referrer_type"), rkey.alias("referrer_key"),
+    )
 
 
 def add_to_cart_paths(hits: DataFrame) -> DataFrame:
@@ -181,11 +183,11 @@ def add_to_cart_paths(hits: DataFrame) -> DataFrame:
 
     A page URL gives one row per page rule it matches (home pages by their
     URL shape); login and register pages keep their row with NULL page and type.
+    The payload is parsed once per distinct (day, payload), after counting.
     """
-    p = payloads(hits).withColumn("j", json_payload(F.col("payload"))).where(F.col("j").isNotNull())
-    g = p.groupBy("date", "payload").agg(F.count(F.lit(1)).alias("hits"))
-    j = json_payload(F.col("payload"))
-    page = j["page-path"]
+    counted = payloads(hits).groupBy("date", "payload").agg(F.count(F.lit(1)).alias("hits"))
+    parsed = counted.withColumn("j", json_payload(F.col("payload"))).where(F.col("j").isNotNull())
+    page = F.col("j.page-path")
     home = home_kind(page)
     matches = F.concat(
         page_matches(page, CART_PAGE_RULES),
@@ -193,18 +195,22 @@ def add_to_cart_paths(hits: DataFrame) -> DataFrame:
             F.array().cast("array<struct<page_type:string,page_key:string>>")
         ),
     )
-    rows = g.select("date", "hits", "payload", F.explode(matches).alias("m"))
-    login = is_login_path(page)
-    ref = classify_referrer(j["referrer-path"], _host(page))
+    rtype, rkey = classify_referrer(F.col("j.referrer-path"), _host(page))
+    rows = parsed.select(
+        "date", "hits",
+        is_login_path(page).alias("_login"),
+        rtype.alias("referrerType"),
+        fit(rkey, URL_WIDTH).alias("referrer"),
+        payload_id(F.col("j.user-id")).alias("userID"),
+        payload_id(F.col("j.cart-id")).alias("cartID"),
+        payload_id(F.col("j.variant-id")).alias("variantID"),
+        F.explode(matches).alias("m"),
+    )
     return rows.select(
         "date", "hits",
-        F.when(~login, F.col("m.page_type")).alias("pageType"),
-        F.when(~login, fit(F.col("m.page_key"), URL_WIDTH)).alias("pagePath"),
-        ref["referrer_type"].alias("referrerType"),
-        fit(ref["referrer_key"], URL_WIDTH).alias("referrer"),
-        payload_id(j["user-id"]).alias("userID"),
-        payload_id(j["cart-id"]).alias("cartID"),
-        payload_id(j["variant-id"]).alias("variantID"),
+        F.when(~F.col("_login"), F.col("m.page_type")).alias("pageType"),
+        F.when(~F.col("_login"), fit(F.col("m.page_key"), URL_WIDTH)).alias("pagePath"),
+        "referrerType", "referrer", "userID", "cartID", "variantID",
     )
 
 
