@@ -11,17 +11,18 @@ def missing_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     return source.join(target.select(key).distinct(), key, "left_anti")
 
 
-def update_by_key(target: DataFrame, changes: DataFrame, key: str, cols: list[str], scope=None) -> DataFrame:
-    """Overwrite `cols` of target rows whose key is in `changes`; never inserts.
+def update_by_key(target: DataFrame, changes: DataFrame, key, cols: list[str], scope=None) -> DataFrame:
+    """Overwrite `cols` of target rows whose key (a column or list of columns) is in `changes`.
 
-    `scope` optionally limits which target rows may change. Changes holding
-    a key twice are rejected.
+    Never inserts. `scope` optionally limits which target rows may change.
+    Changes holding a key twice are rejected.
     """
-    repeated = changes.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
+    keys = [key] if isinstance(key, str) else list(key)
+    repeated = changes.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
     if repeated:
-        raise ValueError(f"changes hold repeated values of {key}")
-    new = changes.select(key, *[F.col(c).alias(f"_new_{c}") for c in cols]).withColumn("_matched", F.lit(True))
-    j = target.join(new, key, "left")
+        raise ValueError(f"changes hold repeated values of {keys}")
+    new = changes.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in cols]).withColumn("_matched", F.lit(True))
+    j = target.join(new, keys, "left")
     hit = F.coalesce(F.col("_matched"), F.lit(False))
     if scope is not None:
         hit = hit & scope

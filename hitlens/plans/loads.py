@@ -171,7 +171,7 @@ def append_new_days(spark: SparkSession, report: DataFrame, path: str, as_of, de
         target = spark.read.parquet(path)
     except Exception:
         target = spark.createDataFrame([], f"{date_col} date")
-    days = [r[0] for r in pending_days(target.select(date_col), as_of, default_start, {"job": lag}, date_col).collect()]
+    days = [r["day"] for r in pending_days(target.select(date_col), as_of, default_start, {"job": lag}, date_col).collect()]
     if days:
         append_days(spark, report.where(F.col(date_col).isin(days)), path, date_col)
     return days
