@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hitlens.operators import hits as hit_ops
-from hitlens.plans import acquisition, commerce, dashboards, engagement, loads, marketing, reporting, traffic, users
+from hitlens.plans import acquisition, commerce, dashboards, engagement, loads, marketing, reporting, traffic, users, visits
 from hitlens.sources import reports
 from tests.compare import differences, duck
 
@@ -54,6 +54,7 @@ CASES = {
     "paged_report_scan": (reports.paged_report_scan_job, reports.PAGED_REPORT_SCAN_SQL),
     "landed_report_load": (reporting.landed_report_load_job, reporting.LANDED_REPORT_LOAD_SQL),
     "daily_backfill": (loads.daily_backfill_job, loads.DAILY_BACKFILL_SQL),
+    "bounce_rates": (visits.bounce_rates_job, visits.BOUNCE_RATES_SQL),
 }
 
 
