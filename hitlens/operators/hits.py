@@ -25,20 +25,13 @@ BUCKET_MINUTES = 15
 DEFAULT_VISIT_FIELDS = ("page_path", "source", "medium")
 
 
-def first_copy(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per `keys`, for rows whose repeats are exact copies.
+def dedupe_hits(hits: DataFrame) -> DataFrame:
+    """One row per hit_id. Repeated hits are exact copies, so any copy will do.
 
-    A row_number over the key sorts once and keeps column pruning intact;
-    keeping non-key string columns through an aggregate would force a
-    sort-based aggregate with two sorts.
+    The aggregate combines copies map-side before the shuffle, so even a hit
+    repeated a huge number of times sends at most one copy per task.
     """
-    w = Window.partitionBy(*keys).orderBy(*keys)
-    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
-
-
-def dedupe_hits(hits: DataFrame) -> DataFrame:
-    """One row per hit_id. Repeated hits are exact copies, so any copy will do."""
-    return first_copy(hits, ["hit_id"])
+    return hits.dropDuplicates(["hit_id"])
 
 
 def _micros(c: str | Column) -> Column:
@@ -94,9 +87,8 @@ def assign_visits(
         F.coalesce(F.lead("_starts").over(w), F.lit(True)).alias("_next_starts"),
     )
 
-    # copies share user, view and time, so one row per (bucket key, hit_id) is one row per hit_id
-    h = first_copy(stamped.repartition(*keys), keys + ["hit_id"]).withColumn("date", utc_date("ts"))
-    out = h.join(buckets.repartition(*keys), keys)
+    h = stamped.dropDuplicates(["hit_id"]).withColumn("date", utc_date("ts"))
+    out = h.join(buckets, keys)
     is_last = (F.struct("ts", "hit_id") == F.col("_bucket_last")) & F.col("_next_starts")
     return (
         out.withColumn("session_start", F.col("visit.ts"))

@@ -84,10 +84,13 @@ def site_search_daily(hits: DataFrame) -> DataFrame:
 def banner_performance(hits: DataFrame) -> DataFrame:
     """Daily internal-promotion impressions, clicks, click rate, orders, revenue and new customers.
 
-    A visit's purchase hits are credited to every promotion clicked earlier in
-    that visit. Clicks are first reduced to the first click per visit and
-    promotion, so the credit join pairs each purchase with each distinct
-    promotion clicked before it, nothing more.
+    A visit's purchase hits are credited to every promotion clicked earlier
+    in that visit. Instead of pairing clicks with purchases, each visit's
+    first click per promotion, purchase hits and transaction ends are put in
+    one time order; a click's credit is the visit total minus the running sum
+    before it (revenue, purchases, and transactions whose last purchase comes
+    later). A transaction's purchase hits belong to one checkout, so counting
+    transactions per visit gives the distinct orders.
     """
     v = assign_visits(hits, visit_fields=())
     visit = ["user_id", "view_id", "session_index"]
@@ -100,35 +103,58 @@ def banner_performance(hits: DataFrame) -> DataFrame:
         .withColumn("promotionPosition", fit(strip("promo_position"), 190))
     )
     group = ["view_id", "date", "promotionID", "promotionCreative", "promotionName", "promotionPosition"]
+    labels = group[2:]
     counts = promo.groupBy(*group).agg(
         F.count_if(F.col("promo_action") == "view").alias("impression"),
         F.count_if(F.col("promo_action") == "click").alias("clicks"),
     )
-    first_clicks = (
+    nulls = [F.lit(None).cast("string").alias(c) for c in labels]
+    zero = F.lit(0).cast("long")
+    clicks = (
         promo.where(F.col("promo_action") == "click")
-        .groupBy(*visit, *group[1:])
-        .agg(F.min(F.struct("ts", "hit_id")).alias("clicked"))
+        .groupBy(*visit, "date", *labels)
+        .agg(F.min(F.struct("ts", "hit_id")).alias("at"))
+        .select(*visit, "date", *labels, "at", F.lit(True).alias("is_click"),
+                F.lit(0).cast("decimal(18,2)").alias("revenue"), zero.alias("purchase"), zero.alias("txn_end"))
     )
-    purchases = v.where(F.col("product_action") == "purchase").select(
-        *visit, "hit_id", "ts", "transaction_id", "revenue"
+    purchases = v.where(F.col("product_action") == "purchase")
+    buys = purchases.select(
+        *visit, "date", *nulls, F.struct("ts", "hit_id").alias("at"), F.lit(False).alias("is_click"),
+        F.col("revenue"), F.lit(1).cast("long").alias("purchase"), zero.alias("txn_end"),
     )
-    goal_visits = v.where(F.col("goal_id") == 18).select(*visit).distinct().withColumn("new_customer", F.lit(True))
+    ends = (
+        purchases.where(F.col("transaction_id").isNotNull())
+        .groupBy(*visit, "date", "transaction_id")
+        .agg(F.max(F.struct("ts", "hit_id")).alias("at"))
+        .select(*visit, "date", *nulls, "at", F.lit(False).alias("is_click"),
+                F.lit(0).cast("decimal(18,2)").alias("revenue"), zero.alias("purchase"), F.lit(1).cast("long").alias("txn_end"))
+    )
+    events = clicks.unionByName(buys).unionByName(ends)
+    whole = Window.partitionBy(*visit)
+    before = Window.partitionBy(*visit).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+
+    def after(c):
+        return F.sum(c).over(whole) - F.coalesce(F.sum(c).over(before), F.lit(0))
+
     credited = (
-        first_clicks.join(purchases, visit)
-        .where(F.struct("ts", "hit_id") > F.col("clicked"))
-        .join(goal_visits, visit, "left")
+        events.withColumn("_revenue", after("revenue"))
+        .withColumn("_purchases", after("purchase"))
+        .withColumn("_orders", after("txn_end"))
+        .where(F.col("is_click"))
     )
+    goal_visits = v.where(F.col("goal_id") == 18).select(*visit).distinct().withColumn("_goal18", F.lit(True))
+    credited = credited.join(goal_visits, visit, "left")
     sales = credited.groupBy(*group).agg(
-        F.count_distinct("transaction_id").alias("orders"),
-        F.sum("revenue").alias("gmv"),
-        F.count_distinct(F.when(F.col("new_customer"), F.struct(*visit))).alias("newCustomers"),
+        F.sum("_orders").alias("orders"),
+        F.sum("_revenue").alias("gmv"),
+        F.count_if((F.col("_purchases") > 0) & F.coalesce(F.col("_goal18"), F.lit(False))).alias("newCustomers"),
     )
     out = counts.join(sales, [counts[c].eqNullSafe(sales[c]) for c in group], "left").select(
         *[counts[c] for c in group],
         F.coalesce(sales["newCustomers"], F.lit(0)).alias("newCustomers"),
         "impression",
         "clicks",
-        F.coalesce(sales["orders"], F.lit(0)).alias("orders"),
+        F.coalesce(sales["orders"], F.lit(0)).cast("long").alias("orders"),
         F.when(F.col("impression") == 0, F.lit(0.0))
         .otherwise(F.bround(F.col("clicks").cast("double") * 100 / F.col("impression"), 10))
         .alias("ctr"),
