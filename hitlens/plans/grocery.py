@@ -27,7 +27,7 @@ def attach_catalog_ids(rows: DataFrame, catalog: DataFrame, mains: DataFrame, fo
     products = catalog.select(F.col("product_id").alias("_product_id"), *IDS).distinct()
     categories = catalog.select(F.concat(F.lit("category-"), F.col("code")).alias("code"), *IDS).distinct()
     food = mains.where(F.col("code") == food_main).select(
-        F.lit(food_main).alias("code"), "cat_id",
+        "code", "cat_id",
         F.lit(None).cast("long").alias("parent_id"), F.lit(None).cast("long").alias("root_id"),
     )
     product_rows = (
