@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from hitlens.functions.text import utc_date
 from hitlens.operators.audience import view_day_spine
-from hitlens.operators.hits import assign_visits, dedupe_hits
+from hitlens.operators.hits import assign_visits
+from hitlens.session import shared
 from hitlens.sources.tables import read_hits
 
 # log2 of the sketch's bucket count: about 1.6% standard error, 5% at three sigma.
@@ -22,17 +23,16 @@ SKETCH_LG_K = 12
 
 
 def approx_daily_users(hits: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Approximate distinct users per view, day and device."""
-    h = dedupe_hits(hits)
-    return h.groupBy("view_id", utc_date("ts").alias("date"), F.col("device_category").alias("category")).agg(
+    """Approximate distinct users per view, day and device (sketches ignore repeated hits)."""
+    return hits.groupBy("view_id", utc_date("ts").alias("date"), F.col("device_category").alias("category")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("approx_users")
     )
 
 
 def approx_rolling_users(hits: DataFrame, days: int = 30, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Approximate distinct users in [day - days + 1, day] for every calendar day of each view."""
-    h = dedupe_hits(hits).withColumn("date", utc_date("ts"))
-    daily = h.groupBy("view_id", "date").agg(F.hll_sketch_agg("user_id", lg_k).alias("sk"))
+    h = hits.withColumn("date", utc_date("ts"))
+    daily = shared(h.groupBy("view_id", "date").agg(F.hll_sketch_agg("user_id", lg_k).alias("sk")))
     spine = view_day_spine(daily.select("view_id", "date"))
     filled = spine.join(daily, ["view_id", "date"], "left")
     w = Window.partitionBy("view_id").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)

@@ -15,6 +15,7 @@ from hitlens.operators.hits import (
     search_outcomes,
     sessionize,
 )
+from hitlens.session import shared
 from hitlens.sources.tables import read_hits
 
 NOT_SET = "(not set)"
@@ -63,16 +64,27 @@ def supply_category_views(hits: DataFrame) -> DataFrame:
     )
 
 
+def _search_visits(hits: DataFrame) -> DataFrame:
+    """Search pageviews with their visit fields, computed once for the two passes over them."""
+    v = assign_visits(hits, visit_fields=())
+    return shared(
+        v.where((F.col("hit_type") == "pageview") & F.col("search_term").isNotNull()).select(
+            "user_id", "view_id", "time_bucket", "session_index", "date", "ts", "hit_id", "hit_type",
+            "search_term", "is_visit_last",
+        )
+    )
+
+
 def search_hit_outcomes(hits: DataFrame) -> DataFrame:
     """One row per site-search hit with its exit and refinement flags."""
-    return search_outcomes(assign_visits(hits, visit_fields=())).select(
+    return search_outcomes(_search_visits(hits)).select(
         "hit_id", "search_term", "is_exit", "is_refinement"
     )
 
 
 def site_search_daily(hits: DataFrame) -> DataFrame:
     """Daily site-search result views, unique searches, exits and refinements."""
-    s = search_outcomes(assign_visits(hits, visit_fields=()))
+    s = search_outcomes(_search_visits(hits))
     return s.groupBy("view_id", F.col("date").alias("search_date")).agg(
         F.count_if("is_exit").alias("search_exits"),
         _visit_distinct("search_term").alias("search_uniques"),
@@ -92,7 +104,14 @@ def banner_performance(hits: DataFrame) -> DataFrame:
     later). A transaction's purchase hits belong to one checkout, so counting
     transactions per visit gives the distinct orders.
     """
-    v = assign_visits(hits, visit_fields=())
+    v = shared(
+        assign_visits(hits, visit_fields=())
+        .where(F.col("promo_id").isNotNull() | (F.col("product_action") == "purchase") | (F.col("goal_id") == 18))
+        .select(
+            "user_id", "view_id", "session_index", "date", "ts", "hit_id", "promo_id", "promo_creative",
+            "promo_name", "promo_position", "promo_action", "product_action", "transaction_id", "revenue", "goal_id",
+        )
+    )
     visit = ["user_id", "view_id", "session_index"]
     promo = (
         v.where(F.col("promo_id").isNotNull())

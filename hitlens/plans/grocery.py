@@ -16,6 +16,7 @@ from hitlens.functions.text import fit
 from hitlens.functions.urls import GROCERY_RULES, is_login_path, page_matches
 from hitlens.operators.hits import assign_visits, first_hits
 from hitlens.plans.commerce import fresh_catalog, main_categories
+from hitlens.session import shared
 from hitlens.sources.tables import read_hits, read_table
 
 FOOD_MAIN_PAGE = "food-beverage"
@@ -58,7 +59,7 @@ def fresh_users_by_page(hits, products, categories, category_tree, supply) -> Da
         F.count_distinct("user_id", "view_id", "session_index").alias("unique_page_view"),
     )
     firsts = (
-        first_hits(v, ("hit_type", "page_path"))
+        first_hits(hits, ("hit_type", "page_path"))
         .where(F.col("hit_type") == "pageview")
         .groupBy("date", "page_path")
         .agg(F.count(F.lit(1)).alias("new_users"))
@@ -66,8 +67,8 @@ def fresh_users_by_page(hits, products, categories, category_tree, supply) -> Da
     paths = counts.join(firsts, ["date", "page_path"], "left").withColumn(
         "new_users", F.coalesce("new_users", F.lit(0))
     )
-    rows = _classified(paths, "page_path")
-    catalog = fresh_catalog(products, categories, category_tree, supply)
+    rows = shared(_classified(paths, "page_path"))
+    catalog = shared(fresh_catalog(products, categories, category_tree, supply))
     joined = attach_catalog_ids(rows, catalog, main_categories(categories, category_tree))
     return joined.groupBy("date", "page_type", "code", *IDS).agg(
         F.sum("page_view").alias("page_view"),
@@ -81,9 +82,9 @@ def fresh_users_by_source(hits, products, categories, category_tree, supply) ->
 
     A user's first hit ever starts a visit, so it is that visit's landing hit.
     """
-    firsts = first_hits(hits.dropDuplicates(["hit_id"]), ("page_path", "source", "medium"))
-    rows = _classified(firsts, "page_path")
-    catalog = fresh_catalog(products, categories, category_tree, supply)
+    firsts = first_hits(hits, ("page_path", "source", "medium"))
+    rows = shared(_classified(firsts, "page_path"))
+    catalog = shared(fresh_catalog(products, categories, category_tree, supply))
     joined = attach_catalog_ids(rows, catalog, main_categories(categories, category_tree))
     return joined.groupBy(
         "date", "page_type", fit("code", 195).alias("code"), fit("source", 195).alias("source"),

@@ -6,16 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.operators import audience
-from hitlens.operators.hits import VISITS_SQL, assign_visits, dedupe_hits, first_hits
+from hitlens.operators.hits import VISITS_SQL, assign_visits, first_hits
 from hitlens.functions.text import utc_date
+from hitlens.session import shared
 from hitlens.sources.tables import read_hits
 
 
 def active_users(hits: DataFrame, by=("device_category",), window_days: int = 30) -> DataFrame:
-    """Per view, day and `by`: visits, daily, month-to-date, Jalali month-to-date and trailing users."""
+    """Per view, day and `by`: visits, daily, month-to-date, Jalali month-to-date and trailing users.
+
+    Everything derives from one user-day table (with each user-day's visit
+    count), computed once; a visit with hits in a group counts once there.
+    """
     v = assign_visits(hits, visit_fields=())
-    daily = audience.daily_active(v, by)
-    ud = audience.user_days(v, by)
+    ud = shared(
+        v.groupBy("view_id", *by, "user_id", "date").agg(F.count_distinct("session_index").alias("_visits"))
+    )
+    daily = ud.groupBy("view_id", "date", *by).agg(
+        F.sum("_visits").alias("sessions"), F.count(F.lit(1)).alias("dailyUsers")
+    )
+    ud = ud.drop("_visits")
     days = daily.select("view_id", *by, "date")
     keys = ["view_id", *by, "date"]
     out = (
@@ -42,24 +52,29 @@ def active_users_total(hits: DataFrame) -> DataFrame:
 
 
 def users_by_period(hits: DataFrame) -> DataFrame:
-    """Distinct users of the current month to date, last month, last year and the day, per view and day."""
-    h = dedupe_hits(hits).withColumn("date", utc_date("ts"))
-    ud = h.select("view_id", "user_id", "date").distinct()
+    """Distinct users of the current month to date, last month, last year and the day, per view and day.
+
+    Only distinct user-days matter, so repeated hits need no separate pass.
+    """
+    h = hits.withColumn("date", utc_date("ts"))
+    ud = shared(h.select("view_id", "user_id", "date").distinct())
     periods = audience.calendar_periods(audience.view_day_spine(ud))
     return audience.period_users(ud, periods)
 
 
 def rolling_users(hits: DataFrame, days: int = 30) -> DataFrame:
-    h = dedupe_hits(hits).withColumn("date", utc_date("ts"))
-    return audience.rolling_users(h, days)
+    """Distinct users in a trailing window for every calendar day of each view, from distinct user-days."""
+    h = hits.withColumn("date", utc_date("ts"))
+    return audience.rolling_users(shared(h.select("view_id", "user_id", "date").distinct()), days)
 
 
 def range_users(hits: DataFrame, start=None, end=None) -> DataFrame:
     """Distinct users over [start, end] per view: total, by month and by year.
 
-    Without bounds the range is the table's first through last day.
+    Without bounds the range is the table's first through last day. Distinct
+    counts need no separate pass over repeated hits.
     """
-    h = dedupe_hits(hits).withColumn("date", utc_date("ts"))
+    h = hits.withColumn("date", utc_date("ts"))
     if start is None or end is None:
         lo, hi = h.agg(F.min("date"), F.max("date")).first()
         start = start or lo
@@ -70,7 +85,7 @@ def range_users(hits: DataFrame, start=None, end=None) -> DataFrame:
 
 def mark_new_users(hits: DataFrame) -> DataFrame:
     """Per view and day: distinct users and the users whose first hit ever falls there."""
-    h = dedupe_hits(hits).withColumn("date", utc_date("ts"))
+    h = hits.withColumn("date", utc_date("ts"))
     daily = h.groupBy("view_id", "date").agg(F.count_distinct("user_id").alias("users"))
     new = first_hits(h).groupBy("view_id", "date").agg(F.count(F.lit(1)).alias("new_users"))
     return daily.join(new, ["view_id", "date"], "left").select(
@@ -84,7 +99,7 @@ def new_vs_returning(hits: DataFrame) -> DataFrame:
     per_user = v.groupBy("view_id", "date", "user_id").agg(
         F.count_distinct("session_index").alias("_visits")
     )
-    first = first_hits(v).select("user_id", F.col("date").alias("_first_date"))
+    first = first_hits(hits).select("user_id", F.col("date").alias("_first_date"))
     typed = per_user.join(first, "user_id").withColumn(
         "user_type", F.when(F.col("_first_date") == F.col("date"), "new").otherwise("returning")
     )
