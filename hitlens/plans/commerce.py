@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hitlens.functions.text import day_start, on_utc_day, utc_date
 from hitlens.operators.hits import dedupe_hits
 from hitlens.operators.paging import ordered_page
+from hitlens.session import checkpoint_root
 from hitlens.sources.tables import read_hits, read_table
 
 # Supply-category root titles of the fresh (grocery) supply groups.
@@ -75,6 +76,7 @@ def category_ancestry(categories: DataFrame, category_tree: DataFrame) -> DataFr
     checkpointed to cut the lineage. A walk that meets a missing category or
     one it already passed ends with NULL depth, root and path.
     """
+    checkpoint_root(categories.sparkSession)
     nodes = (
         category_tree.where(F.col("main") == 1)
         .select("category_id", "parent_id", "root_id")
@@ -411,3 +413,8 @@ SELECT category_id, CASE WHEN NOT broken THEN depth END :: INTEGER AS depth,
   CASE WHEN NOT broken THEN array_to_string(codes, '/') END AS path
 FROM w WHERE up IS NULL OR broken
 """
+
+ORDERS_BY_IDS_SQL = """
+SELECT id, user_id, status, source, created_at FROM shop_orders
+WHERE id IN (SELECT order_id FROM (""" + DAILY_ORDERS_SQL + """))
+"""

@@ -383,6 +383,12 @@ SELECT date, view_id AS source, left(list_name, 190) AS carousel_name, carousel_
 FROM g
 """
 
+CAROUSEL_PAGEVIEWS_SQL = """
+SELECT view_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, list_name AS productListName,
+  page_path AS pagepath, count(*) AS pageviews
+FROM (SELECT DISTINCT ON (hit_id) * FROM hits) WHERE starts_with(list_name, 'HOME') GROUP BY ALL
+"""
+
 TREND_LISTS_SQL = """
 WITH h AS (SELECT DISTINCT ON (hit_id) * FROM hits)
 SELECT date, source, productListName, CAST(rev AS DOUBLE) / up AS productRevenuePerPurchase,

@@ -227,3 +227,10 @@ ACTIVE_USERS_WEB_SQL = _ACTIVE_USERS_SQL.format(
     match="AND u.device_category = d.device_category",
 )
 ACTIVE_USERS_TOTAL_SQL = _ACTIVE_USERS_SQL.format(by="", dby="", match="")
+
+NEW_VS_RETURNING_SQL = VISITS_SQL + """
+, f AS (SELECT user_id, min(date) AS first_date FROM visits GROUP BY user_id)
+SELECT v.view_id, v.date, CASE WHEN f.first_date = v.date THEN 'new' ELSE 'returning' END AS user_type,
+  count(DISTINCT v.user_id) AS users, count(DISTINCT (v.user_id, v.view_id, v.session_index)) AS sessions
+FROM visits v JOIN f USING (user_id) GROUP BY ALL
+"""

@@ -55,6 +55,10 @@ CASES = {
     "landed_report_load": (reporting.landed_report_load_job, reporting.LANDED_REPORT_LOAD_SQL),
     "daily_backfill": (loads.daily_backfill_job, loads.DAILY_BACKFILL_SQL),
     "bounce_rates": (visits.bounce_rates_job, visits.BOUNCE_RATES_SQL),
+    "page_type_traffic_desktop": (traffic.page_type_traffic_desktop_job, traffic.PAGE_TYPE_TRAFFIC_DESKTOP_SQL),
+    "carousel_pageviews": (engagement.carousel_pageviews_job, engagement.CAROUSEL_PAGEVIEWS_SQL),
+    "orders_by_ids": (commerce.orders_by_ids_job, commerce.ORDERS_BY_IDS_SQL),
+    "new_vs_returning": (users.new_vs_returning_job, users.NEW_VS_RETURNING_SQL),
 }
 
 
