@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 from hitlens.operators.keyed import missing_keys
 from hitlens.plans.loads import GA_TOLERANCE, pending_days
-from hitlens.sources.sinks import append_days, replace_days, update_by_key_in_place
+from hitlens.sources.sinks import append_days, replace_days, replace_slices, update_by_key_in_place
 
 AUDIT_SCHEMA = (
     "job string, status string, mode string, batch_date date, host string, text string, "
@@ -98,6 +98,20 @@ def restate_daily(spark: SparkSession, report: DataFrame, path: str, as_of, firs
     return days
 
 
+def restate_daily_for(spark: SparkSession, report: DataFrame, path: str, as_of, first_lag: int, last_lag: int,
+                      key: str, values, date_col: str = "date") -> list[tuple]:
+    """Replace days as_of - last_lag .. as_of - first_lag for the given values of `key` only.
+
+    The table is partitioned by (date_col, key); slices of other key values
+    stay as they are, and a (day, value) slice without fresh rows ends empty.
+    """
+    a = _date(as_of)
+    days = [a - dt.timedelta(days=k) for k in range(last_lag, first_lag - 1, -1)]
+    slices = [(d, v) for d in days for v in values]
+    replace_slices(spark, report, path, slices, [date_col, key])
+    return slices
+
+
 def load_email_campaigns(
     spark: SparkSession, report: DataFrame, path: str, audit_path: str, as_of, default_start,
     lag: int = 2, mature_days: int = 45,

@@ -79,3 +79,14 @@ def test_period_refresh_updates_only(spark, small, scratch):
     inside = F.col("CurrentDate").between(F.lit(D(2024, 3, 4)), F.lit(D(2024, 3, 8)))
     assert differences(got.where(inside), report.where(inside).toPandas()) == ""
     assert got.where(~inside & (F.col("CM_Users") != 0)).count() == 0
+
+
+def test_restate_one_view_leaves_other_views(spark, scratch):
+    path = f"{scratch}/by_view"
+    rows = [(D(2024, 3, 1), "a", 1), (D(2024, 3, 1), "b", 2), (D(2024, 3, 2), "a", 3), (D(2024, 3, 2), "b", 4)]
+    spark.createDataFrame(rows, "date date, view string, n long").write.partitionBy("date", "view").parquet(path)
+    fresh = spark.createDataFrame([(D(2024, 3, 2), "a", 30), (D(2024, 3, 2), "b", 40)], "date date, view string, n long")
+    for _ in range(2):
+        daily.restate_daily_for(spark, fresh, path, "2024-03-02", 0, 1, "view", ["a"])
+        got = sorted((r.date, r.view, r.n) for r in spark.read.parquet(path).collect())
+        assert got == [(D(2024, 3, 1), "b", 2), (D(2024, 3, 2), "a", 30), (D(2024, 3, 2), "b", 4)]
