@@ -97,3 +97,14 @@ def test_search_outcomes_match_whole_visit_window(spark, odd):
     s = b.where((F.col("hit_type") == "pageview") & F.col("search_term").isNotNull())
     s = s.withColumn("is_refinement", F.coalesce(F.lead("search_term").over(w) != F.col("search_term"), F.lit(False)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, s.select("hit_id", "is_exit", "is_refinement").collect()))
+
+
+def test_hot_copy_group_and_hot_user(spark):
+    """One hit repeated 500 times and one user holding most hits give the same visits as a plain window."""
+    base = made_up_hits(spark)
+    repeated = base.where("hit_id = 1").withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(512)))).drop("_k")
+    hits = base.unionByName(repeated)
+    assert hits.where("hit_id = 1").count() == 513
+    a = sorted(map(tuple, sessionize(hits).collect()))
+    b = sorted(map(tuple, brute_force(hits).collect()))
+    assert a == b and len(a) == base.dropDuplicates(["hit_id"]).count()
