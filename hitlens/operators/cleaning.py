@@ -7,6 +7,8 @@ and push down around it.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -80,8 +82,6 @@ def match_rows(df: DataFrame, col: str, patterns: list[str], keep: bool = True,
 
 def split_to_rows(df: DataFrame, col: str, sep: str, out: str | None = None) -> DataFrame:
     """One row per token of `col` split on the literal `sep`; rows with a NULL value vanish."""
-    import re
-
     return df.withColumn(out or col, F.explode(F.split(F.col(col), re.escape(sep))))
 
 
@@ -111,9 +111,26 @@ def regroup_sum(df: DataFrame, keys: list[str], metrics: list[str]) -> DataFrame
     return df.dropna(subset=keys).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in metrics])
 
 
-def date_range_filter(df: DataFrame, start, end, view: str | None = None, date_col: str = "date") -> DataFrame:
-    """Inclusive date range (and view); 'NdaysAgo' / 'today' are resolved by the caller's as_of."""
-    cond: Column = F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+def resolve_day(day, as_of=None) -> dt.date:
+    """A date from a date, 'yyyy-MM-dd', or 'today' / 'yesterday' / 'NdaysAgo' relative to `as_of`."""
+    if isinstance(day, dt.date):
+        return day
+    text = str(day).strip()
+    m = re.fullmatch(r"([0-9]+)daysAgo", text)
+    if text in ("today", "yesterday") or m:
+        if as_of is None:
+            raise ValueError(f"{text!r} needs an as_of date")
+        base = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+        back = 0 if text == "today" else 1 if text == "yesterday" else int(m.group(1))
+        return base - dt.timedelta(days=back)
+    return dt.date.fromisoformat(text)
+
+
+def date_range_filter(df: DataFrame, start, end, view: str | None = None, date_col: str = "date",
+                      as_of=None) -> DataFrame:
+    """Inclusive date range (and view); relative bounds are resolved against `as_of`, never the clock."""
+    lo, hi = resolve_day(start, as_of), resolve_day(end, as_of)
+    cond: Column = F.col(date_col).between(F.lit(lo), F.lit(hi))
     if view is not None:
         cond = cond & (F.col("view_id") == view)
     return df.where(cond)

@@ -47,3 +47,10 @@ def test_round_union_regroup(spark):
     u = c.union_reports([df.select("k", "n"), df.select("n")])
     assert u.count() == 6 and u.columns == ["k", "n"]
     assert [tuple(r) for r in c.regroup_sum(df, ["k"], ["n"]).collect()] == [("k", 4)]
+
+
+def test_date_range_with_relative_bounds(spark):
+    df = spark.createDataFrame([(dt.date(2024, 3, d), "v1") for d in range(1, 11)], "date date, view_id string")
+    got = c.date_range_filter(df, "7daysAgo", "yesterday", "v1", as_of="2024-03-10")
+    assert [r.date.day for r in got.orderBy("date").collect()] == [3, 4, 5, 6, 7, 8, 9]
+    assert c.resolve_day("today", "2024-03-10") == dt.date(2024, 3, 10)
