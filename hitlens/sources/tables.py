@@ -1,7 +1,7 @@
 """Declared schemas of the input tables and a reader that applies them.
 
 Reading with a declared schema means no inference pass over the files and a
-clear error if a landed file drifts from the contract of its table.
+clear error if a landed file drifts from the schema its table declares.
 """
 
 from __future__ import annotations
