@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlens.llm import words
@@ -123,10 +123,14 @@ def count_runs(documents: DataFrame, fold: Callable[[], np.ndarray]) -> DataFram
 def _estimates(level: DataFrame, order: int, modified: bool) -> DataFrame:
     """Discounted probabilities of the runs of one length, and the weight left to shorter ones behind each context."""
     seen = [F.sum(F.when(F.col("n") == k, 1).otherwise(0)).cast("double").alias(f"n{k}") for k in (1, 2, 3, 4)]
-    y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
-    steps = [F.coalesce(F.least(F.greatest(k - (k + 1) * y * F.try_divide(f"n{k + 1}", f"n{k}"), F.lit(0.1)), F.lit(k - 0.1)), F.lit(k - 0.5))
-             for k in (1, 2, 3)]
-    one = F.coalesce(F.least(F.greatest(y, F.lit(0.1)), F.lit(0.9)), F.lit(0.5))
+    y = F.try_divide(F.col("n1"), F.col("n1") + 2 * F.col("n2"))
+
+    def within(value: Column, low: float, high: float) -> Column:
+        """The estimate, kept between bounds; the middle of its range where counts are too few for one."""
+        return F.when(value.isNull(), F.lit(high - 0.4)).otherwise(F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+
+    steps = [within(k - (k + 1) * y * F.try_divide(F.col(f"n{k + 1}"), F.col(f"n{k}")), 0.1, k - 0.1) for k in (1, 2, 3)]
+    one = within(y, 0.1, 0.9)
     discounts = level.groupBy("lang").agg(*seen).select(
         "lang", *[(steps[k - 1] if modified else one).alias(f"d{k}") for k in (1, 2, 3)])
     behind = Window.partitionBy("lang", "context")
@@ -154,6 +158,8 @@ class CharModel:
     def _places(self, length: int, runs: np.ndarray) -> np.ndarray:
         """Places in the arrays; the last entry stands for runs that the model lacks."""
         hashes = self._hash(length, runs)
+        if not len(self.hashes):
+            return np.zeros(len(runs), np.int64)
         places = np.searchsorted(self.hashes, hashes)
         places[self.hashes[np.minimum(places, len(self.hashes) - 1)] != hashes] = len(self.hashes)
         return places

@@ -108,10 +108,13 @@ def fit(examples: Examples, prior: float, fold: int) -> tuple[np.ndarray, float]
     return x[:-1], float(x[-1])
 
 
-def calibrate(score: np.ndarray, toxic: np.ndarray, prior: float, toxic_share: float) -> tuple[float, float]:
+def calibrate(score: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[float, float]:
     """Slope and offset that turn scores into probabilities, from texts that a classifier had not seen."""
     slope, offset = 1.0, 0.0
-    weight = np.where(toxic, prior / max(toxic_share, 1e-9), (1 - prior) / max(1 - toxic_share, 1e-9))
+    if not len(score):
+        return slope, offset
+    share = toxic.mean()
+    weight = np.where(toxic, prior / max(share, 1e-9), (1 - prior) / max(1 - share, 1e-9))
     for _ in range(50):
         p = _sigmoid(slope * score + offset)
         error, spread = weight * (p - toxic), weight * p * (1 - p)
@@ -155,7 +158,7 @@ def learn(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     weights, bias = np.array(fits["weights"].to_pylist()), fits["bias"].to_numpy()
     unseen = np.stack([examples.scores(w, b) for w, b in zip(weights, bias)], 1)[np.arange(len(examples.fold)), examples.fold]
     judged = examples.toxic | examples.clean
-    slope, offset = calibrate(unseen[judged], examples.toxic[judged], prior, examples.toxic[judged].mean())
+    slope, offset = calibrate(unseen[judged], examples.toxic[judged], prior)
     out = np.zeros(1 << WORD_BITS, np.float32)
     out[examples.words] = slope * weights.mean(0)
     return out, float(slope * bias.mean() + offset)
