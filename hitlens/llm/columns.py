@@ -13,7 +13,7 @@ from hitlens.llm import words
 
 
 def annotate(documents: DataFrame, make: Callable[[], Callable[[pa.Array], list[pa.Array]]], fields: str,
-             keep: list[str] | None = None, size: int = 4 << 20) -> DataFrame:
+             keep: list[str] | None = None, size: int = words.BLOCK_BYTES) -> DataFrame:
     """Compute `fields` from the `text` of every row.
 
     `make` runs once in each task and returns the function from texts to

@@ -61,20 +61,36 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _telling(held: np.ndarray, others: np.ndarray, n_toxic: int, n_unlabelled: int) -> np.ndarray:
+    """Whether a word that `held` toxic and `others` unlabelled texts hold says anything about toxicity."""
+    pooled = (held + others + 1) / (n_toxic + n_unlabelled + 2)
+    error = np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_unlabelled))
+    return (np.abs(held / n_toxic - others / n_unlabelled) > TELLING * error) & (held >= max(FEWEST_TEXTS, FEWEST_SHARE * n_toxic))
+
+
 class Examples:
-    """Sampled texts as rows of word numbers."""
+    """Sampled texts as rows of word numbers, without words that are never telling."""
 
     def __init__(self, table: pa.Table):
         self.fold = table["fold"].to_numpy()
-        label = table["label"]
-        self.toxic = label.fill_null(-1).to_numpy() == 1
-        self.clean = label.fill_null(-1).to_numpy() == 0
+        label = table["label"].fill_null(-1).to_numpy()
+        self.toxic, self.clean = label == 1, label == 0
         lists = table["features"].combine_chunks()
-        self.row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-        found, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        common = np.bincount(column, minlength=len(found)) >= FEWEST_TEXTS
-        place = np.cumsum(common) - 1
-        self.words, self.column, self.row = found[common], place[column[common[column]]], self.row[common[column]]
+        word = lists.flatten().to_numpy()
+        row = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
+        telling = np.zeros(1 << WORD_BITS, bool)
+        for fold in range(FOLDS):
+            toxic, unlabelled = self.outside(fold)
+            telling |= _telling(*(np.bincount(word[rows[row]], minlength=1 << WORD_BITS) for rows in (toxic, unlabelled)),
+                                max(1, toxic.sum()), max(1, unlabelled.sum()))
+        kept = telling[word]
+        self.words = np.flatnonzero(telling)
+        self.column, self.row = np.searchsorted(self.words, word[kept]), row[kept]
+
+    def outside(self, fold: int) -> tuple[np.ndarray, np.ndarray]:
+        """The toxic and the unlabelled texts that the classifier of a fold learns from."""
+        toxic = self.toxic & (self.fold != fold)
+        return toxic if toxic.any() else self.toxic, ~self.toxic & ~self.clean & (self.fold != fold)
 
     def scores(self, weights: np.ndarray, bias: float) -> np.ndarray:
         return np.bincount(self.row, weights[self.column], len(self.fold)) + bias
@@ -82,16 +98,9 @@ class Examples:
 
 def fit(examples: Examples, prior: float, fold: int) -> tuple[np.ndarray, float]:
     """Word weights and bias from the toxic and unlabelled texts outside one fold, by Adam with decaying weights."""
-    toxic = examples.toxic & (examples.fold != fold)
-    if not toxic.any():
-        toxic = examples.toxic
-    unlabelled = ~examples.toxic & ~examples.clean & (examples.fold != fold)
+    toxic, unlabelled = examples.outside(fold)
     n_toxic, n_unlabelled = max(1, toxic.sum()), max(1, unlabelled.sum())
-    held = np.bincount(examples.column, toxic[examples.row], len(examples.words))
-    others = np.bincount(examples.column, unlabelled[examples.row], len(examples.words))
-    pooled = (held + others + 1) / (n_toxic + n_unlabelled + 2)
-    error = np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_unlabelled))
-    telling = (np.abs(held / n_toxic - others / n_unlabelled) > TELLING * error) & (held >= max(FEWEST_TEXTS, FEWEST_SHARE * n_toxic))
+    telling = _telling(*(np.bincount(examples.column, rows[examples.row], len(examples.words)) for rows in (toxic, unlabelled)), n_toxic, n_unlabelled)
     x = np.zeros(len(examples.words) + 1)
     x[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(x), np.zeros_like(x)
@@ -144,17 +153,15 @@ def learn(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
         .where(F.col("label").isNotNull() | _sampled(share, "doc_id", F.lit("unlabelled")))
     fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
     found = annotate(sample.withColumn("fold", fold), _feature_lists, "features array<int>", ["fold", "label"])
-    table = found.select("document.fold", "document.label", "features").toArrow()
+    examples = Examples(found.select("document.fold", "document.label", "features").toArrow())
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = Examples(table)
         for batch in batches:
             for k in batch.column("id").to_pylist():
                 weights, bias = fit(examples, prior, k)
                 yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([weights.tolist()]), pa.array([bias])], names=["fold", "weights", "bias"])
 
     fits = spark.range(0, FOLDS, 1, FOLDS).mapInArrow(train, "fold long, weights array<double>, bias double").toArrow().sort_by("fold")
-    examples = Examples(table)
     weights, bias = np.array(fits["weights"].to_pylist()), fits["bias"].to_numpy()
     unseen = np.stack([examples.scores(w, b) for w, b in zip(weights, bias)], 1)[np.arange(len(examples.fold)), examples.fold]
     judged = examples.toxic | examples.clean

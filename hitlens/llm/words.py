@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 2 << 20
 """Text handled at once: bounds the working arrays, whatever the size of a batch."""
 
 _POWER = np.uint64(0x9E3779B97F4A7C15)
@@ -49,7 +49,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _inverses
     if len(_powers) < n:
-        size = 1 << int(n).bit_length()
+        size = -(-n // BLOCK_BYTES) * BLOCK_BYTES
         for name, base in (("_powers", _POWER), ("_inverses", _INVERSE)):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
