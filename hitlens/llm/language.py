@@ -68,11 +68,12 @@ def identify_languages(documents: DataFrame, keep: list[str] | None = None) -> D
     found = staged(annotate(
         documents, language_chooser(model), "lang_pred string, score double, bits_per_char double, n_letters long", keep,
     ), "languages")
+    # one limit for each language that a model knows: a table of bounded size
     cost = F.col("bits_per_char") - REJECT_SHORT_BITS / F.sqrt("n_letters")
     limits = found.where(F.col("lang_pred") != UNKNOWN).groupBy("lang_pred").agg(
         (F.percentile_approx(cost, REJECT_QUANTILE, 10_000) + REJECT_SLACK_BITS).alias("limit"))
     rejected = F.when(F.col("lang_pred") == UNKNOWN, True).otherwise(F.coalesce(cost > F.col("limit"), F.lit(False)))
-    return found.join(limits, "lang_pred", "left").select("document", "lang_pred", "score", "bits_per_char", rejected.alias("rejected"))
+    return found.join(F.broadcast(limits), "lang_pred", "left").select("document", "lang_pred", "score", "bits_per_char", rejected.alias("rejected"))
 
 
 def identify_languages_job(spark: SparkSession, base: str) -> DataFrame:
