@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from hitlens.functions.text import col_of
 
 # Days from 1970-01-01 to 0622-03-21, the first day of Jalali year 1.
+# No date type reaches this year; day numbers up to it cannot overflow.
+LAST_YEAR = 10_000_000
 EPOCH_UNIX_DAY = (_dt.date(622, 3, 21) - _dt.date(1970, 1, 1)).days
 
 
@@ -44,9 +46,9 @@ def jalali_parts(date: Column | str) -> Column:
 
 
 def to_gregorian(y: Column, m: Column, d: Column) -> Column:
-    """Gregorian date of Jalali (y, m, d); no validation."""
+    """Gregorian date of Jalali (y, m, d), NULL beyond the dates that Spark holds; no other validation."""
     n = days_before_year(y) + days_before_month(m) + d - 1
-    return F.date_from_unix_date((n + F.lit(EPOCH_UNIX_DAY)).cast("int"))
+    return F.date_from_unix_date((n + F.lit(EPOCH_UNIX_DAY)).try_cast("int"))
 
 
 def month_length(y: Column, m: Column) -> Column:
@@ -92,7 +94,7 @@ def parse_jalali(text: Column | str) -> Column:
     valid = (
         ok
         & (y >= 1)
-        & (y <= 1_000_000)
+        & (y <= LAST_YEAR)
         & m.between(1, 12)
         & (d >= 1)
         & (d <= month_length(y, m))

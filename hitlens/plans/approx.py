@@ -18,8 +18,8 @@ from hitlens.operators.hits import assign_visits
 from hitlens.session import shared
 from hitlens.sources.tables import read_hits
 
-# log2 of the sketch's bucket count: about 1.6% standard error, 5% at three sigma.
-SKETCH_LG_K = 12
+# log2 of the sketch's bucket count: about 0.8% standard error, so 5% is six of them.
+SKETCH_LG_K = 14
 
 
 def approx_daily_users(hits: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:

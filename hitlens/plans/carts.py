@@ -56,6 +56,14 @@ def delimited_fields(c: Column) -> Column:
     return F.when(~c.startswith("{"), F.split(c, ";"))
 
 
+def cart_event(c: Column) -> Column:
+    """A payload of either form as the struct of PAYLOAD_SCHEMA; NULL if it is neither."""
+    d = delimited_fields(c)
+    names = {"page-path": 0, "referrer-path": 1, "user-id": 2, "cart-id": 4, "variant-id": 3}
+    older = F.struct(*(F.get(d, k).alias(name) for name, k in names.items()))
+    return F.coalesce(json_payload(c), F.when(d.isNotNull() & (F.size(d) >= 4), older))
+
+
 def payload_id(c: Column) -> Column:
     """A whole number other than 0, else NULL."""
     t = strip(c)
@@ -125,6 +133,11 @@ def _host(url: Column) -> Column:
     return F.coalesce(F.get(F.split(url, "/", 4), 2), F.lit(""))
 
 
+def _site(host: Column) -> Column:
+    """A host without the labels of its www and mobile editions."""
+    return F.regexp_replace(host, r"^(www|m|mobile)\.", "")
+
+
 def home_kind(url: Column) -> Column:
     """'homepage' or 'mobile-homepage' for a site root URL (optionally with the logo query), else NULL."""
     rest = _after_host(url)
@@ -142,11 +155,15 @@ def ad_click_id(url: Column, site_host: Column) -> Column:
 
 
 def classify_referrer(ref: Column, site_host: Column) -> tuple[Column, Column]:
-    """(referrer type, referrer key): first matching site page rule, ad click, home page, search engine, other."""
+    """(referrer type, referrer key): first matching site page rule, ad click, home page, search engine, other.
+
+    Page rules and the home page hold on the site's own host only.
+    """
+    own = _site(_host(ref)) == _site(site_host)
     site = F.get(page_matches(ref, CART_PAGE_RULES), 0)
-    site_ok = site.isNotNull() & ~is_login_path(ref)
+    site_ok = own & site.isNotNull() & ~is_login_path(ref)
     click = ad_click_id(ref, site_host)
-    home = home_kind(ref)
+    home = F.when(own, home_kind(ref))
     engine_type = F.lit(None).cast("string")
     engine_key = F.lit(None).cast("string")
     for prefix, name in reversed(SEARCH_ENGINES):
@@ -169,24 +186,24 @@ def classify_referrer(ref: Column, site_host: Column) -> tuple[Column, Column]:
 
 
 def classify_referrers(hits: DataFrame) -> DataFrame:
-    """Referrer class and key of each JSON add-to-cart payload."""
-    e = expand_cart_payload(hits).where(F.col("referrer_path").isNotNull())
-    rtype, rkey = classify_referrer(F.col("referrer_path"), _host(F.col("page_path")))
+    """Referrer class and key of each add-to-cart payload, of either form."""
+    e = payloads(hits).withColumn("j", cart_event(F.col("payload"))).where(F.col("j.referrer-path").isNotNull())
+    rtype, rkey = classify_referrer(F.col("j.referrer-path"), _host(F.col("j.page-path")))
     return e.select(
-        "hit_id", "date", F.col("referrer_path").alias("referrer"),
+        "hit_id", "date", F.col("j.referrer-path").alias("referrer"),
         rtype.alias("referrer_type"), rkey.alias("referrer_key"),
     )
 
 
 def add_to_cart_paths(hits: DataFrame) -> DataFrame:
-    """Hits per JSON add-to-cart payload and day, with page and referrer type and key and the ids.
+    """Hits per add-to-cart payload (of either form) and day, with page and referrer type and key and the ids.
 
     A page URL gives one row per page rule it matches (home pages by their
     URL shape); login and register pages keep their row with NULL page and type.
     The payload is parsed once per distinct (day, payload), after counting.
     """
     counted = payloads(hits).groupBy("date", "payload").agg(F.count(F.lit(1)).alias("hits"))
-    parsed = counted.withColumn("j", json_payload(F.col("payload"))).where(F.col("j").isNotNull())
+    parsed = counted.withColumn("j", cart_event(F.col("payload"))).where(F.col("j").isNotNull())
     page = F.col("j.page-path")
     home = home_kind(page)
     matches = F.concat(

@@ -9,21 +9,27 @@
   append new days, then refresh the counters of maturing campaigns.
 - `refresh_period_users`: update the four counts of existing period rows.
 
-Reports are passed as DataFrames over all days; only the days a step needs
-are read, because the report's date filter reaches the scan.
+- `append_report`: the append step for reports over hits; it reads only the
+  hits of the days it loads.
+
+The other steps take reports as DataFrames. Pass one over `hits_of_days`: a
+date filter on a finished report does not reach the scan of its hits.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import socket
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from hitlens.functions.text import day_start
 from hitlens.operators.keyed import missing_keys
 from hitlens.plans.loads import GA_TOLERANCE, pending_days
+from hitlens.session import shared
 from hitlens.sources.sinks import append_days, replace_days, replace_slices, update_by_key_in_place
 
 AUDIT_SCHEMA = (
@@ -43,7 +49,9 @@ def _date(d) -> dt.date:
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -89,6 +97,32 @@ def append_daily(
     return days
 
 
+def hits_of_days(hits: DataFrame, first: dt.date, last: dt.date, history_days: int = 0) -> DataFrame:
+    """The hits of some days and of the days before them that a report looks back on.
+
+    The bounds are on `ts` itself, so the scan skips all other files and row groups.
+    """
+    return hits.where((F.col("ts") >= day_start(first - dt.timedelta(days=history_days))) & (F.col("ts") < day_start(last + dt.timedelta(days=1))))
+
+
+def append_report(
+    spark: SparkSession, hits: DataFrame, report: Callable[[DataFrame], DataFrame], path: str, audit_path: str, as_of, default_start,
+    job: str, lag: int = 2, history_days: int = 0, tolerance: float = GA_TOLERANCE, date_col: str = "date",
+) -> list[dt.date]:
+    """Like append_daily, but compute the report once, from the hits of the last loaded and the pending days alone.
+
+    `report` turns hits into the report's rows; `history_days` says how far
+    back a day's row looks (30 for trailing windows, 0 for plain daily counts).
+    """
+    target = _read(spark, path)
+    last = target.agg(F.max(date_col)).first()[0] if target is not None else None
+    first, end = last or _date(default_start), _date(as_of) - dt.timedelta(days=lag)
+    if end < first:
+        return []
+    rows = shared(report(hits_of_days(hits, first, end, history_days)).where(F.col(date_col).between(F.lit(first), F.lit(end))))
+    return append_daily(spark, rows, path, audit_path, as_of, default_start, job, lag, tolerance, date_col)
+
+
 def restate_daily(spark: SparkSession, report: DataFrame, path: str, as_of, first_lag: int, last_lag: int,
                   date_col: str = "date") -> list[dt.date]:
     """Replace days as_of - last_lag .. as_of - first_lag of the table with the report's rows."""

@@ -113,8 +113,11 @@ CLEAN_WIDTHS = {
 
 
 def clean_text(c, width: int):
-    """Strip white space, turn placeholders and '' into NULL, cut to width."""
-    return fit(null_if_placeholder(strip(c), PLACEHOLDERS, empty=True), width)
+    """Strip white space, turn placeholders and '' into NULL, cut to width.
+
+    A cut may end in white space; that goes too, so cleaning twice changes nothing.
+    """
+    return strip(fit(null_if_placeholder(strip(c), PLACEHOLDERS, empty=True), width))
 
 
 def clean_hits(hits: DataFrame) -> DataFrame:

@@ -229,7 +229,7 @@ def trend_lists(hits: DataFrame, prefix: str = "trend") -> DataFrame:
         fit("list_name", 190).alias("productListName"),
     ).agg(
         F.sum("revenue").alias("_revenue"),
-        F.count_distinct("transaction_id", "product_id").alias("unique_purchase"),
+        F.count_distinct(F.struct("transaction_id", "product_id")).alias("unique_purchase"),
     )
     return g.select(
         "date", "source", "productListName",

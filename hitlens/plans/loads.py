@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import socket
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.functions.text import day_start, utc_date
 from hitlens.plans.traffic import PAGE_TYPE_TRAFFIC_SQL, page_type_traffic
-from hitlens.sources.sinks import append_days, replace_days
+from hitlens.sources.sinks import replace_days
 from hitlens.sources.tables import read_hits
 
 JOB_LAGS = {"ga": 2, "attribution": 3}
@@ -130,7 +131,9 @@ def replay_page_traffic(spark: SparkSession, hits: DataFrame, path: str, first_r
     log = _run_log(path)
     try:
         done = spark.read.parquet(log).agg(F.max("as_of")).first()[0]
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         done = None
     run = _date(first_run) if done is None else done + dt.timedelta(days=1)
     made = 0
@@ -164,19 +167,6 @@ def backfilled_page_traffic(hits: DataFrame, first_run, last_run,
     return page_type_traffic(seen)
 
 
-def append_new_days(spark: SparkSession, report: DataFrame, path: str, as_of, default_start, lag: int = 2,
-                    date_col: str = "date") -> list[dt.date]:
-    """Append the report's days after the table's last day through as_of - lag; returns the days."""
-    try:
-        target = spark.read.parquet(path)
-    except Exception:
-        target = spark.createDataFrame([], f"{date_col} date")
-    days = [r["day"] for r in pending_days(target.select(date_col), as_of, default_start, {"job": lag}, date_col).collect()]
-    if days:
-        append_days(spark, report.where(F.col(date_col).isin(days)), path, date_col)
-    return days
-
-
 BACKFILL_FIRST_RUN = "2024-02-11"
 BACKFILL_LAST_RUN = "2024-04-16"
 

@@ -68,7 +68,7 @@ def app_attribution(deliverables: DataFrame, events: DataFrame) -> DataFrame:
     )
     sums = stacked.groupBy(*ATTRIBUTION_KEY).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in DELIVERABLE_COUNTERS + ["revenue_events"]],
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum(F.col("revenue").cast("decimal(28,10)")), F.lit(0)).alias("revenue"),
     )
     return sums.withColumn("revenue", F.col("revenue").cast("long"))
 
@@ -249,7 +249,7 @@ SELECT app_token, environment, date, tracker_token, network, campaign, adgroup,
   CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks, CAST(coalesce(sum(installs), 0) AS BIGINT) AS installs,
   CAST(coalesce(sum(sessions), 0) AS BIGINT) AS sessions,
   CAST(coalesce(sum(revenue_events), 0) AS BIGINT) AS revenue_events,
-  CAST(trunc(coalesce(sum(revenue), 0)) AS BIGINT) AS revenue
+  CAST(trunc(coalesce(sum(CAST(revenue AS DECIMAL(28,10))), 0)) AS BIGINT) AS revenue
 FROM s GROUP BY ALL
 """
 
