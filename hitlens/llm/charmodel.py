@@ -136,7 +136,7 @@ def _estimates(level: DataFrame, order: int, modified: bool) -> DataFrame:
     behind = Window.partitionBy("lang", "context")
     off = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
     rows = (
-        level.join(discounts, "lang").withColumn("context", F.shiftrightunsigned("run", 16)).withColumn("off", off)
+        level.join(F.broadcast(discounts), "lang").withColumn("context", F.shiftrightunsigned("run", 16)).withColumn("off", off)
         .withColumn("total", F.sum("n").over(behind)).withColumn("left", F.sum("off").over(behind))
         .withColumn("nth", F.row_number().over(behind.orderBy("run")))
     )

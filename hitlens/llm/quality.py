@@ -100,12 +100,13 @@ def score_quality(documents: DataFrame) -> DataFrame:
     passed = scored.where("not base_failed")
     medians = passed.groupBy("lang").agg(F.percentile_approx("bits_per_char", 0.5, 10_000).alias("median"))
     away = (F.col("bits_per_char") - F.col("median")) * F.sqrt("n_predicted")
-    bands = passed.join(medians, "lang").groupBy("lang").agg(
+    bands = passed.join(F.broadcast(medians), "lang").groupBy("lang").agg(
         F.first("median").alias("median"), F.percentile_approx(away, [0.25, 0.75], 10_000).alias("q"),
     ).select("lang", "median", (F.col("q")[1] - F.col("q")[0]).alias("spread"))
+    # medians and bands have one row for each language
     width = BAND_BITS + BAND_SPREADS * F.col("spread") / F.sqrt("n_predicted")
     fits = F.abs(F.col("bits_per_char") - F.col("median")) <= width
-    return scored.join(bands, "lang", "left").select(
+    return scored.join(F.broadcast(bands), "lang", "left").select(
         "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(fits, F.lit(True))).alias("kept"), "bits_per_char")
 
 
