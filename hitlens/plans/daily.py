@@ -34,7 +34,7 @@ from hitlens.sources.sinks import append_days, replace_days, replace_slices, upd
 
 AUDIT_SCHEMA = (
     "job string, status string, mode string, batch_date date, host string, text string, "
-    "server_len long, db_len long, timestamp timestamp"
+    "server_len long, db_len long, timestamp timestamp, app_token string"
 )
 
 
@@ -47,29 +47,33 @@ def _date(d) -> dt.date:
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None when there is none yet or no load has found a row."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 
 
 def write_audit(spark: SparkSession, audit_path: str, records: list[tuple]) -> None:
-    """Append audit records (job, status, mode, batch_date, text, server_len, db_len)."""
+    """Append audit records (job, status, mode, batch_date, text, server_len, db_len, app_token)."""
     if not records:
         return
     host = socket.gethostname()
     now = dt.datetime.now(dt.timezone.utc)
-    rows = [(job, status, mode, day, host, text, s, d, now) for job, status, mode, day, text, s, d in records]
+    rows = [(job, status, mode, day, host, text, s, d, now, app) for job, status, mode, day, text, s, d, app in records]
     spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").parquet(audit_path)
 
 
 def append_daily(
     spark: SparkSession, report: DataFrame, path: str, audit_path: str, as_of, default_start,
-    job: str, lag: int = 2, tolerance: float = GA_TOLERANCE, date_col: str = "date",
+    job: str, lag: int = 2, tolerance: float = GA_TOLERANCE, date_col: str = "date", app_col: str | None = None,
 ) -> list[dt.date]:
-    """Check the last loaded day, then append the pending days; returns the days appended."""
+    """Check the last loaded day, then append the pending days; returns the days appended.
+
+    With `app_col`, each day has one audit record for each of its apps.
+    """
     target = _read(spark, path)
     records = []
     if target is not None:
@@ -79,7 +83,7 @@ def append_daily(
             loaded_n = target.where(F.col(date_col) == F.lit(last)).count()
             if source_n - loaded_n > tolerance * source_n:
                 text = f"last loaded day holds {loaded_n} of {source_n} rows"
-                write_audit(spark, audit_path, [(job, "Nack", "validation", last, text, source_n, loaded_n)])
+                write_audit(spark, audit_path, [(job, "Nack", "validation", last, text, source_n, loaded_n, None)])
                 raise LoadShortfall(f"{job}: {text} on {last}")
     days_df = target.select(date_col) if target is not None else spark.createDataFrame([], f"{date_col} date")
     days = [r["day"] for r in pending_days(days_df, as_of, default_start, {job: lag}, date_col).collect()]
@@ -87,12 +91,13 @@ def append_daily(
         return []
     fresh = report.where(F.col(date_col).isin(days))
     append_days(spark, fresh, path, date_col)
-    loaded = spark.read.parquet(path).where(F.col(date_col).isin(days)).groupBy(date_col).count()
-    counts = fresh.groupBy(date_col).count().withColumnRenamed("count", "source")
-    for r in counts.join(loaded, date_col, "full").collect():
+    batch = [F.col(date_col), (F.coalesce(app_col, F.lit("")) if app_col else F.lit("")).alias("app")]
+    loaded = spark.read.schema(fresh.schema).parquet(path).where(F.col(date_col).isin(days)).groupBy(*batch).count()
+    counts = fresh.groupBy(*batch).count().withColumnRenamed("count", "source")
+    for r in counts.join(loaded, [date_col, "app"], "full").collect():
         s, d = r["source"] or 0, r["count"] or 0
         ok = s - d <= tolerance * s
-        records.append((job, "Ack" if ok else "Nack", "daily", r[date_col], "" if ok else "rows missing", s, d))
+        records.append((job, "Ack" if ok else "Nack", "daily", r[date_col], "" if ok else "rows missing", s, d, r["app"] or None))
     write_audit(spark, audit_path, records)
     return days
 
@@ -105,6 +110,13 @@ def hits_of_days(hits: DataFrame, first: dt.date, last: dt.date, history_days: i
     return hits.where((F.col("ts") >= day_start(first - dt.timedelta(days=history_days))) & (F.col("ts") < day_start(last + dt.timedelta(days=1))))
 
 
+def days_to_read(spark: SparkSession, path: str, as_of, default_start, lag: int = 2, date_col: str = "date") -> tuple[dt.date | None, dt.date]:
+    """The table's last loaded day, which an append checks, and the last day it loads."""
+    target = _read(spark, path)
+    last = target.agg(F.max(date_col)).first()[0] if target is not None else None
+    return last or (default_start and _date(default_start)), _date(as_of) - dt.timedelta(days=lag)
+
+
 def append_report(
     spark: SparkSession, hits: DataFrame, report: Callable[[DataFrame], DataFrame], path: str, audit_path: str, as_of, default_start,
     job: str, lag: int = 2, history_days: int = 0, tolerance: float = GA_TOLERANCE, date_col: str = "date",
@@ -114,9 +126,7 @@ def append_report(
     `report` turns hits into the report's rows; `history_days` says how far
     back a day's row looks (30 for trailing windows, 0 for plain daily counts).
     """
-    target = _read(spark, path)
-    last = target.agg(F.max(date_col)).first()[0] if target is not None else None
-    first, end = last or _date(default_start), _date(as_of) - dt.timedelta(days=lag)
+    first, end = days_to_read(spark, path, as_of, default_start, lag, date_col)
     if end < first:
         return []
     rows = shared(report(hits_of_days(hits, first, end, history_days)).where(F.col(date_col).between(F.lit(first), F.lit(end))))

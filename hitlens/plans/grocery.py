@@ -21,6 +21,7 @@ from hitlens.sources.tables import read_hits, read_table
 
 FOOD_MAIN_PAGE = "food-beverage"
 IDS = ["cat_id", "parent_id", "root_id"]
+FIRST_HIT_FIELDS = ("hit_type", "page_path", "source", "medium")
 
 
 def attach_catalog_ids(rows: DataFrame, catalog: DataFrame, mains: DataFrame, food_main: str = FOOD_MAIN_PAGE) -> DataFrame:
@@ -50,17 +51,20 @@ def _classified(df: DataFrame, path_col: str) -> DataFrame:
     ).drop("m")
 
 
-def fresh_users_by_page(hits, products, categories, category_tree, supply) -> DataFrame:
-    """Daily new users, pageviews and unique pageviews on grocery pages with catalogue ids."""
+def fresh_users_by_page(hits, products, categories, category_tree, supply, firsts: DataFrame | None = None) -> DataFrame:
+    """Daily new users, pageviews and unique pageviews on grocery pages with catalogue ids.
+
+    `firsts` has each new user's first hit ever; without it, `hits` must hold all history.
+    """
     v = assign_visits(hits, visit_fields=())
     pv = v.where(F.col("hit_type") == "pageview")
     counts = pv.groupBy("date", "page_path").agg(
         F.count(F.lit(1)).alias("page_view"),
         F.count_distinct("user_id", "view_id", "session_index").alias("unique_page_view"),
     )
+    firsts = first_hits(hits, FIRST_HIT_FIELDS) if firsts is None else firsts
     firsts = (
-        first_hits(hits, ("hit_type", "page_path"))
-        .where(F.col("hit_type") == "pageview")
+        firsts.where(F.col("hit_type") == "pageview")
         .groupBy("date", "page_path")
         .agg(F.count(F.lit(1)).alias("new_users"))
     )
@@ -77,12 +81,13 @@ def fresh_users_by_page(hits, products, categories, category_tree, supply) -> Da
     ).select("date", "page_type", "code", "page_view", "unique_page_view", "new_users", *IDS)
 
 
-def fresh_users_by_source(hits, products, categories, category_tree, supply) -> DataFrame:
+def fresh_users_by_source(hits, products, categories, category_tree, supply, firsts: DataFrame | None = None) -> DataFrame:
     """Daily new users by grocery landing page, source and medium, with catalogue ids.
 
     A user's first hit ever starts a visit, so it is that visit's landing hit.
+    `firsts` has each new user's first hit ever; without it, `hits` must hold all history.
     """
-    firsts = first_hits(hits, ("page_path", "source", "medium"))
+    firsts = first_hits(hits, FIRST_HIT_FIELDS) if firsts is None else firsts
     rows = shared(_classified(firsts, "page_path"))
     catalog = shared(fresh_catalog(products, categories, category_tree, supply))
     joined = attach_catalog_ids(rows, catalog, main_categories(categories, category_tree))
