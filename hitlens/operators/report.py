@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitlens.functions.text import day_start
-from hitlens.operators.hits import assign_visits, first_hits
+from hitlens.operators.hits import assign_visits, first_hits, search_outcomes
 
 FILTER_OPS = ("EXACT", "PARTIAL", "BEGINS_WITH", "REGEXP")
 
@@ -72,6 +72,11 @@ def metric(name: str) -> Column:
         "uniquePurchases": F.count_distinct(F.when(purchase, F.struct("transaction_id", "product_id"))),
         "searchResultViews": F.count_if(_search()),
         "searchUniques": F.count_distinct(F.when(_search(), F.struct(_visit(), F.col("search_term")))),
+        "productRevenuePerPurchase": F.try_divide(
+            F.sum(F.when(purchase, F.col("revenue"))).cast("double"), F.count_distinct(F.when(purchase, F.struct("transaction_id", "product_id")))
+        ),
+        "searchExits": F.count_if(_search() & F.col("is_visit_last")),
+        "searchRefinements": F.count_if("is_refinement"),
         "searchSessions": F.count_distinct(F.when(_search(), _visit())),
     }
     if name not in table:
@@ -96,13 +101,20 @@ def dimension_filter(col: str, op: str, value: str, case_sensitive: bool = True)
 
 
 def run_report(hits: DataFrame, spec: ReportSpec) -> DataFrame:
-    """The spec's dimensions by its metrics over hits of one view, date range and filter."""
-    v = assign_visits(hits.where(F.col("view_id") == spec.view), visit_fields=())
+    """The spec's dimensions by its metrics over hits of one view, date range and filter.
+
+    Visits never cross a day, so the date range is applied before them.
+    """
+    chosen = hits.where(F.col("view_id") == spec.view)
     if spec.start is not None:
-        v = v.where(F.col("ts") >= day_start(spec.start))
+        chosen = chosen.where(F.col("ts") >= day_start(spec.start))
     if spec.end is not None:
         end = dt.date.fromisoformat(spec.end) if isinstance(spec.end, str) else spec.end
-        v = v.where(F.col("ts") < day_start(end + dt.timedelta(days=1)))
+        chosen = chosen.where(F.col("ts") < day_start(end + dt.timedelta(days=1)))
+    v = assign_visits(chosen, visit_fields=())
+    if "searchRefinements" in spec.metrics:
+        refined = search_outcomes(v).where("is_refinement").select("hit_id", "is_refinement")
+        v = v.join(refined, "hit_id", "left")
     if spec.filter is not None:
         v = v.where(dimension_filter(*spec.filter, case_sensitive=spec.case_sensitive))
     if "newUsers" in spec.metrics:

@@ -101,8 +101,8 @@ def banner_performance(hits: DataFrame) -> DataFrame:
     first click per promotion, purchase hits and transaction ends are put in
     one time order; a click's credit is the visit total minus the running sum
     before it (revenue, purchases, and transactions whose last purchase comes
-    later). A transaction's purchase hits belong to one checkout, so counting
-    transactions per visit gives the distinct orders.
+    later). The few transactions with purchases in several visits of a day are
+    joined to the clicks instead, so that each counts as one order.
     """
     v = shared(
         assign_visits(hits, visit_fields=())
@@ -141,10 +141,15 @@ def banner_performance(hits: DataFrame) -> DataFrame:
         *visit, "date", *nulls, F.struct("ts", "hit_id").alias("at"), F.lit(False).alias("is_click"),
         F.col("revenue"), F.lit(1).cast("long").alias("purchase"), zero.alias("txn_end"),
     )
-    ends = (
+    checkouts = (
         purchases.where(F.col("transaction_id").isNotNull())
         .groupBy(*visit, "date", "transaction_id")
         .agg(F.max(F.struct("ts", "hit_id")).alias("at"))
+    )
+    transaction = ["view_id", "date", "transaction_id"]
+    split = checkouts.groupBy(*transaction).agg(F.count("*").alias("_visits")).where("_visits > 1")
+    ends = (
+        checkouts.join(split, transaction, "left_anti")
         .select(*visit, "date", *nulls, "at", F.lit(False).alias("is_click"),
                 F.lit(0).cast("decimal(18,2)").alias("revenue"), zero.alias("purchase"), F.lit(1).cast("long").alias("txn_end"))
     )
@@ -163,7 +168,14 @@ def banner_performance(hits: DataFrame) -> DataFrame:
     )
     goal_visits = v.where(F.col("goal_id") == 18).select(*visit).distinct().withColumn("_goal18", F.lit(True))
     credited = credited.join(goal_visits, visit, "left")
-    sales = credited.groupBy(*group).agg(
+    split_orders = (
+        clicks.select(*visit, "date", *labels, F.col("at").alias("_clicked"))
+        .join(checkouts.join(split, transaction, "left_semi"), [*visit, "date"])
+        .where(F.col("at") > F.col("_clicked"))
+        .select(*group, "transaction_id").distinct()
+        .select(*group, F.lit(1).cast("long").alias("_orders"))
+    )
+    sales = credited.unionByName(split_orders, allowMissingColumns=True).groupBy(*group).agg(
         F.sum("_orders").alias("orders"),
         F.sum("_revenue").alias("gmv"),
         F.count_if((F.col("_purchases") > 0) & F.coalesce(F.col("_goal18"), F.lit(False))).alias("newCustomers"),

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from hitlens.functions.jalali import parse_jalali
+from hitlens.operators.report import ReportSpec, run_report
 from hitlens.plans import carts, daily
 from hitlens.plans.dashboards import clean_text
-from hitlens.plans.engagement import faq_pageviews, trend_lists
+from hitlens.plans.engagement import banner_performance, faq_pageviews, trend_lists
 from hitlens.plans.marketing import app_attribution
 from hitlens.sources.tables import SCHEMAS, read_hits
 from tests.compare import differences
@@ -51,6 +53,24 @@ def test_purchases_without_ids_count(spark):
     assert [r["unique_purchase"] for r in trend_lists(hits(spark, rows[:1])).collect()] == [1]
 
 
+def test_an_order_paid_in_two_visits_is_one_order(spark):
+    rows = []
+    for hour in (9, 15):
+        rows.append({"ts": dt.datetime(2024, 3, 1, hour), "promo_id": "p", "promo_action": "click"})
+        rows.append({"ts": dt.datetime(2024, 3, 1, hour, 5), "product_action": "purchase", "transaction_id": 1, "revenue": Decimal(5)})
+    rows.append({"ts": dt.datetime(2024, 3, 1, 15, 6), "product_action": "purchase", "transaction_id": 2, "revenue": Decimal(1)})
+    assert [(r["clicks"], r["orders"], r["GMV"]) for r in banner_performance(hits(spark, rows)).collect()] == [(2, 2, 11.0)]
+
+
+def test_report_metrics_of_searches_and_purchases(spark):
+    rows = [{"ts": dt.datetime(2024, 3, 1, 12, k), "hit_type": "pageview", "search_term": term} for k, term in enumerate(["tea", "green tea", "green tea"])]
+    rows += [{"ts": dt.datetime(2024, 3, 1, 9, k), "product_action": "purchase", "transaction_id": 1, "product_id": k, "revenue": Decimal(3)} for k in (1, 2)]
+    rows.append({"ts": dt.datetime(2024, 3, 2), "hit_type": "pageview", "search_term": "next day"})
+    metrics = ("searchExits", "searchRefinements", "searchResultViews", "productRevenuePerPurchase")
+    found = run_report(hits(spark, rows), ReportSpec("web", ("date",), metrics, "2024-03-01", "2024-03-01")).collect()
+    assert [tuple(r) for r in found] == [(dt.date(2024, 3, 1), 1, 1, 3, 3.0)]
+
+
 def test_cleaning_twice_changes_nothing(spark):
     df = spark.createDataFrame([(" abc def ",), ("abcd  efg",), ("(not set)",)], "t string").select(clean_text("t", 5).alias("t"))
     assert [r["t"] for r in df.collect()] == [r["t"] for r in df.select(clean_text("t", 5).alias("t")).collect()] == ["abc d", "abcd", None]
