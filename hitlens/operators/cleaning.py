@@ -57,11 +57,14 @@ def normalize_missing(df: DataFrame, rules: dict[str, str]) -> DataFrame:
 
 
 def coerce_numeric(df: DataFrame, cols: dict[str, str], on_bad: str = "null") -> DataFrame:
-    """Cast text to numbers ('long' truncates toward zero); bad values become NULL, 0, or drop the row."""
+    """Cast text to numbers ('long' truncates toward zero); bad values become NULL, 0, or drop the row.
+
+    Longs are read as decimals, so large ones stay exact; text such as NaN or
+    a number that the type cannot hold is a bad value.
+    """
     out = df
     for c, t in cols.items():
-        v = strip(c).try_cast("double")
-        v = v.cast("long") if t == "long" else v.try_cast(t)
+        v = strip(c).try_cast("decimal(38,10)").try_cast(t) if t == "long" else strip(c).try_cast(t)
         if on_bad == "zero":
             v = F.coalesce(v, F.lit(0).cast(t))
         out = out.withColumn(c, v)

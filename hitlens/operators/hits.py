@@ -25,12 +25,16 @@ BUCKET_MINUTES = 15
 DEFAULT_VISIT_FIELDS = ("page_path", "source", "medium")
 
 
-def dedupe_hits(hits: DataFrame) -> DataFrame:
+def dedupe_hits(hits: DataFrame, *columns: str) -> DataFrame:
     """One row per hit_id. Repeated hits are exact copies, so any copy will do.
 
     The aggregate combines copies map-side before the shuffle, so even a hit
-    repeated a huge number of times sends at most one copy per task.
+    repeated a huge number of times sends at most one copy per task. With
+    `columns`, the result has hit_id and these only; copies are then dropped by
+    hashing instead of sorting, and filters on the columns reach the scan.
     """
+    if columns:
+        return hits.select(*dict.fromkeys(["hit_id", *columns])).distinct()
     return hits.dropDuplicates(["hit_id"])
 
 
@@ -43,6 +47,7 @@ def assign_visits(
     gap_minutes: int = VISIT_GAP_MINUTES,
     visit_fields: tuple[str, ...] = DEFAULT_VISIT_FIELDS,
     bucket_minutes: int | None = None,
+    columns: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Deduplicate hits and assign each to a visit.
 
@@ -56,7 +61,13 @@ def assign_visits(
     - visit: struct of the visit's first hit (ts, hit_id and `visit_fields`)
     - is_visit_last: no later hit in the same visit
     - time_bucket: the hit's time bucket
+
+    `columns` names what the caller reads besides hit_id, ts, user_id, view_id
+    and the columns added; then is_visit_last is added only if named, `visit`
+    only with `visit_fields`, and plans without them need no sorted aggregate.
     """
+    mark_last = columns is None or "is_visit_last" in columns
+    mark_first = columns is None or bool(visit_fields)
     if bucket_minutes is None:
         bucket_minutes = max(b for b in range(1, BUCKET_MINUTES + 1) if (24 * 60) % b == 0 and b <= gap_minutes)
     if (24 * 60) % bucket_minutes or bucket_minutes > gap_minutes:
@@ -66,35 +77,33 @@ def assign_visits(
     keys = ["user_id", "view_id", "time_bucket"]
 
     stamped = hits.withColumn("time_bucket", F.floor(_micros("ts") / F.lit(bucket_us)).cast("long"))
-    buckets = stamped.groupBy(*keys).agg(
-        F.min(F.struct("ts", "hit_id", *visit_fields)).alias("_first"),
-        F.max(F.struct("ts", "hit_id")).alias("_last"),
-    )
+    ends = [F.min("ts").alias("_from"), F.max("ts").alias("_to")]
+    if mark_first:
+        ends.append(F.min(F.struct("ts", "hit_id", *visit_fields)).alias("_first"))
+    if mark_last:
+        ends.append(F.max(F.struct("ts", "hit_id")).alias("_last"))
+    buckets = stamped.groupBy(*keys).agg(*ends)
     w = Window.partitionBy("user_id", "view_id").orderBy("time_bucket")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_last = F.lag("_last").over(w)
-    starts = (
-        prev_last.isNull()
-        | (utc_date(prev_last["ts"]) != utc_date(F.col("_first.ts")))
-        | ((_micros(F.col("_first.ts")) - _micros(prev_last["ts"])) > gap_us)
-    )
-    buckets = buckets.withColumn("_starts", starts)
-    buckets = buckets.select(
-        *keys,
-        F.col("_last").alias("_bucket_last"),
-        F.sum(F.col("_starts").cast("int")).over(upto).cast("int").alias("session_index"),
-        F.last(F.when(F.col("_starts"), F.col("_first")), ignorenulls=True).over(upto).alias("visit"),
-        F.coalesce(F.lead("_starts").over(w), F.lit(True)).alias("_next_starts"),
-    )
-
-    h = stamped.dropDuplicates(["hit_id"]).withColumn("date", utc_date("ts"))
-    out = h.join(buckets, keys)
-    is_last = (F.struct("ts", "hit_id") == F.col("_bucket_last")) & F.col("_next_starts")
-    return (
-        out.withColumn("session_start", F.col("visit.ts"))
-        .withColumn("is_visit_last", is_last)
-        .drop("_bucket_last", "_next_starts")
-    )
+    before = F.lag("_to").over(w)
+    starts = before.isNull() | (utc_date(before) != utc_date("_from")) | ((_micros("_from") - _micros(before)) > gap_us)
+
+    def of_visit(c: str) -> Column:
+        return F.last(F.when(F.col("_starts"), F.col(c)), ignorenulls=True).over(upto)
+
+    found = [F.sum(F.col("_starts").cast("int")).over(upto).cast("int").alias("session_index"), of_visit("_from").alias("session_start")]
+    if mark_first:
+        found.append(of_visit("_first").alias("visit"))
+    if mark_last:
+        found += [F.col("_last"), F.coalesce(F.lead("_starts").over(w), F.lit(True)).alias("_next_starts")]
+    buckets = buckets.withColumn("_starts", starts).select(*keys, *found)
+
+    wanted = () if columns is None else (*keys, "ts", *(c for c in columns if c != "is_visit_last"))
+    out = dedupe_hits(stamped, *wanted).withColumn("date", utc_date("ts")).join(buckets, keys)
+    if mark_last:
+        is_last = (F.struct("ts", "hit_id") == F.col("_last")) & F.col("_next_starts")
+        out = out.withColumn("is_visit_last", is_last).drop("_last", "_next_starts")
+    return out
 
 
 def visit_key() -> list[Column]:

@@ -1,46 +1,43 @@
 """Pages of a totally ordered table, without funnelling the table through one task.
 
-The first ordering column is cut into ranges by approximate quantiles (a
-handful of boundary values on the driver). Row counts per range give each
-range's first position, so only the ranges that overlap the requested page
-are numbered, each by a window over its own rows. Rows that share a value
-of the first column fall into the same range, so the order stays total as
-long as the ordering columns are.
+The table is cut into ranges of the ordering columns and each range is sorted
+by its own task. Row counts per range give each range's first position, so a
+row's position follows from its range and its place within it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitlens.session import shared
+
+# monotonically_increasing_id holds the partition above these bits and the row within it below.
+_ROW_BITS = 33
+
 
 def ordered_page(df: DataFrame, order: list[str], limit: int, offset: int = 0, ranges: int = 64) -> DataFrame:
-    """Rows at positions offset+1 .. offset+limit of `df` ordered by `order` ascending."""
+    """Rows at positions offset+1 .. offset+limit of `df` ordered by `order` ascending, NULLs first."""
     if limit <= 0:
         return df.limit(0)
-    first = order[0]
-    bounds = sorted(set(v for v in df.approxQuantile(first, [i / ranges for i in range(1, ranges)], 0.001)))
-    if bounds:
-        bound_array = F.array(*[F.lit(b) for b in bounds])
-        rng = F.size(F.filter(bound_array, lambda b: b <= F.col(first)))
-    else:
-        rng = F.lit(0)
-    ranged = df.withColumn("_range", rng)
-    counts = sorted(tuple(r) for r in ranged.groupBy("_range").count().collect())
-    starts, pos = {}, 0
-    for r, n in counts:
-        starts[r] = pos
-        pos += n
-    wanted = [r for r, n in counts if starts[r] < offset + limit and starts[r] + n > offset]
+    placed = shared(
+        df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+        .withColumn("_place", F.monotonically_increasing_id())
+    )
+    part = F.shiftright("_place", _ROW_BITS)
+    counts = placed.groupBy(part.alias("part")).count().orderBy("part").collect()
+    before = accumulate((r["count"] for r in counts), initial=0)
+    wanted = {r["part"]: n for r, n in zip(counts, before) if n < offset + limit and n + r["count"] > offset}
     if not wanted:
         return df.limit(0)
-    start_col = F.lit(0)
-    for r in wanted:
-        start_col = F.when(F.col("_range") == r, F.lit(starts[r])).otherwise(start_col)
-    w = Window.partitionBy("_range").orderBy(*order)
-    numbered = (
-        ranged.where(F.col("_range").isin(wanted))
-        .withColumn("_pos", start_col + F.row_number().over(w))
-        .where((F.col("_pos") > offset) & (F.col("_pos") <= offset + limit))
+    starts = F.create_map(*[F.lit(x) for pair in wanted.items() for x in pair])
+    position = starts[part] + F.col("_place").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + 1
+    return (
+        placed.where(part.isin(list(wanted)))
+        .withColumn("_place", position)
+        .where(F.col("_place").between(offset + 1, offset + limit))
+        .orderBy("_place")
+        .drop("_place")
     )
-    return numbered.orderBy("_pos").drop("_range", "_pos")

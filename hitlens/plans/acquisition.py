@@ -38,10 +38,9 @@ def _clean(field: str, width: int, blank_not_set: bool):
 
 def visit_table(hits: DataFrame) -> DataFrame:
     """One row per visit: view, date, user, cleaned source fields and whether it completed goal 12."""
-    v = assign_visits(hits, visit_fields=VISIT_FIELDS)
-    per_visit = v.groupBy("user_id", "view_id", "session_index").agg(
-        F.first("date").alias("date"),
-        F.first("visit").alias("visit"),
+    v = assign_visits(hits, visit_fields=VISIT_FIELDS, columns=("goal_id",))
+    # date and visit are the same on all hits of a visit; as keys they need no sorted aggregate
+    per_visit = v.groupBy("user_id", "view_id", "session_index", "date", "visit").agg(
         F.max((F.col("goal_id") == 12).cast("int")).alias("goal12"),
     )
     return per_visit.select(

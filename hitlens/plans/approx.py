@@ -44,7 +44,7 @@ def approx_rolling_users(hits: DataFrame, days: int = 30, lg_k: int = SKETCH_LG_
 
 def approx_page_uniques(hits: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact pageviews and approximate distinct visits per view, day and raw page path."""
-    v = assign_visits(hits, visit_fields=()).where(F.col("hit_type") == "pageview")
+    v = assign_visits(hits, visit_fields=(), columns=("hit_type", "page_path")).where(F.col("hit_type") == "pageview")
     visit = F.concat_ws("|", F.col("user_id").cast("string"), F.col("view_id"), F.col("session_index").cast("string"))
     return v.groupBy("view_id", "date", "page_path").agg(
         F.count(F.lit(1)).alias("pageviews"),

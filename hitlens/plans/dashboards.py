@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.functions.text import PLACEHOLDERS, fit, null_if_placeholder, strip, utc_date
@@ -12,23 +12,37 @@ from hitlens.sources.tables import read_hits
 IRAN_ZONE = "Asia/Tehran"
 _HOUR_US = 3_600_000_000
 _DAY_US = 86_400_000_000
+_SALES_COLUMNS = ("hit_type", "product_action", "transaction_id", "revenue")
 
 
 def _visits(*extra):
     return F.count_distinct("user_id", "view_id", "session_index", *extra)
 
 
+def _visit_transactions(visits: DataFrame, *fields: Column) -> DataFrame:
+    """Hits summed to one row per visit and transaction.
+
+    Reports with several distinct counts copy each input row once per count,
+    so they read these few rows instead of the hits.
+    """
+    purchase = F.col("product_action") == "purchase"
+    return visits.groupBy("view_id", "date", "user_id", "session_index", "transaction_id", *fields).agg(
+        F.count_if(F.col("hit_type") == "pageview").alias("pageviews"),
+        F.sum(F.when(purchase, F.col("revenue"))).alias("revenue"),
+        F.coalesce(F.max(purchase), F.lit(False)).alias("bought"),
+    )
+
+
 def daily_site_summary(hits: DataFrame) -> DataFrame:
     """One row per view and day: users, visits, pageviews, transactions, revenue, conversion rate."""
-    v = assign_visits(hits, visit_fields=())
-    purchase = F.col("product_action") == "purchase"
+    v = _visit_transactions(assign_visits(hits, visit_fields=(), columns=_SALES_COLUMNS))
     g = v.groupBy("view_id", "date").agg(
         F.count_distinct("user_id").alias("users"),
         _visits().alias("sessions"),
-        F.count_if(F.col("hit_type") == "pageview").alias("pageviews"),
+        F.sum("pageviews").alias("pageviews"),
         F.count_distinct("transaction_id").alias("transactions"),
-        F.sum(F.when(purchase, F.col("revenue"))).alias("_revenue"),
-        F.count_distinct(F.when(purchase, F.struct("user_id", "view_id", "session_index"))).alias("_buying"),
+        F.sum("revenue").alias("_revenue"),
+        F.count_distinct(F.when(F.col("bought"), F.struct("user_id", "view_id", "session_index"))).alias("_buying"),
     )
     return g.select(
         "view_id", "date", "users", "sessions", "pageviews", "transactions",
@@ -39,17 +53,12 @@ def daily_site_summary(hits: DataFrame) -> DataFrame:
 
 def product_funnel(hits: DataFrame) -> DataFrame:
     """Daily visits with product-list clicks, adds to cart and purchases, and the step rates."""
-    v = assign_visits(hits, visit_fields=())
-    key = F.struct("user_id", "view_id", "session_index")
-
-    def with_action(a):
-        return F.count_distinct(F.when(F.col("product_action") == a, key))
-
-    g = v.groupBy("view_id", "date").agg(
-        with_action("click").alias("click_sessions"),
-        with_action("add").alias("add_sessions"),
-        with_action("purchase").alias("purchase_sessions"),
+    steps = ("click", "add", "purchase")
+    v = assign_visits(hits, visit_fields=(), columns=("product_action",))
+    per_visit = v.groupBy("view_id", "date", "user_id", "session_index").agg(
+        *[F.max(F.col("product_action") == step).alias(step) for step in steps]
     )
+    g = per_visit.groupBy("view_id", "date").agg(*[F.count_if(step).alias(f"{step}_sessions") for step in steps])
     return g.withColumn("add_rate", F.try_divide(F.col("add_sessions").cast("double"), F.col("click_sessions"))).withColumn(
         "purchase_rate", F.try_divide(F.col("purchase_sessions").cast("double"), F.col("add_sessions"))
     ).withColumn(
@@ -59,17 +68,14 @@ def product_funnel(hits: DataFrame) -> DataFrame:
 
 def channel_revenue(hits: DataFrame) -> DataFrame:
     """Revenue, transactions and visits per day and acquisition channel (the visit's source and medium)."""
-    v = assign_visits(hits, visit_fields=("source", "medium"))
-    purchase = F.col("product_action") == "purchase"
-    g = v.groupBy(
-        "view_id",
-        F.col("date"),
-        strip(F.col("visit.source")).alias("source"),
-        strip(F.col("visit.medium")).alias("medium"),
-    ).agg(
+    v = _visit_transactions(
+        assign_visits(hits, visit_fields=("source", "medium"), columns=_SALES_COLUMNS),
+        strip(F.col("visit.source")).alias("source"), strip(F.col("visit.medium")).alias("medium"),
+    )
+    g = v.groupBy("view_id", "date", "source", "medium").agg(
         _visits().alias("sessions"),
         F.count_distinct("transaction_id").alias("transactions"),
-        F.sum(F.when(purchase, F.col("revenue"))).alias("_revenue"),
+        F.sum("revenue").alias("_revenue"),
     )
     return g.select(
         "view_id", "date", "source", "medium", "sessions", "transactions",
@@ -79,7 +85,7 @@ def channel_revenue(hits: DataFrame) -> DataFrame:
 
 def late_hit_profile(hits: DataFrame) -> DataFrame:
     """Per view and day: hits, hits later than 1, 2 and 4 days, and the largest delay in hours."""
-    h = dedupe_hits(hits)
+    h = dedupe_hits(hits, "view_id", "ts", "loaded_at")
     delay = F.unix_micros("loaded_at") - F.unix_micros("ts")
     return h.groupBy("view_id", utc_date("ts").alias("date")).agg(
         F.count(F.lit(1)).alias("hits"),
@@ -100,7 +106,7 @@ def local_day(ts_col: str = "ts", zone: str = IRAN_ZONE):
 
 def local_day_counts(hits: DataFrame, zone: str = IRAN_ZONE) -> DataFrame:
     """Hits and distinct users per view and local (Iranian) day."""
-    h = dedupe_hits(hits)
+    h = dedupe_hits(hits, "view_id", "ts", "user_id")
     return h.groupBy("view_id", local_day("ts", zone).alias("local_date")).agg(
         F.count(F.lit(1)).alias("hits"), F.count_distinct("user_id").alias("users")
     )
@@ -122,7 +128,7 @@ def clean_text(c, width: int):
 
 def clean_hits(hits: DataFrame) -> DataFrame:
     """One row per hit with its text fields normalised for loading."""
-    h = dedupe_hits(hits)
+    h = dedupe_hits(hits, *CLEAN_WIDTHS)
     return h.select("hit_id", *[clean_text(c, w).alias(c) for c, w in CLEAN_WIDTHS.items()])
 
 

@@ -24,6 +24,8 @@ CAROUSEL_PREFIXES = (
     "BRAND", "CMP", "HOME", "LANDING", "PDP", "PLP", "PROFILE", "SEARCH", "INCREDIBLE", "THANKYOU",
 )
 
+PURCHASE_COLUMNS = ("product_action", "transaction_id", "product_id", "revenue")
+
 
 def _visit_distinct(*extra: str):
     return F.count_distinct("user_id", "view_id", "session_index", *extra)
@@ -31,7 +33,7 @@ def _visit_distinct(*extra: str):
 
 def faq_events(hits: DataFrame, category: str = "FAQ") -> DataFrame:
     """Daily total and unique events of one event category by action and label."""
-    v = assign_visits(hits, visit_fields=())
+    v = assign_visits(hits, visit_fields=(), columns=("hit_type", "event_category", "event_action", "event_label"))
     ev = v.where((F.col("hit_type") == "event") & (F.col("event_category") == category))
     ev = ev.withColumn("eventAction", F.coalesce("event_action", F.lit(NOT_SET))).withColumn(
         "eventLabel", F.coalesce("event_label", F.lit(NOT_SET))
@@ -44,7 +46,8 @@ def faq_events(hits: DataFrame, category: str = "FAQ") -> DataFrame:
 
 def faq_pageviews(hits: DataFrame, marker: str = "/faq/") -> DataFrame:
     """Daily pageviews of help pages per raw path, the path then cut to 300 characters."""
-    pv = dedupe_hits(hits).where((F.col("hit_type") == "pageview") & F.col("page_path").contains(marker))
+    h = dedupe_hits(hits, "view_id", "ts", "hit_type", "page_path")
+    pv = h.where((F.col("hit_type") == "pageview") & F.col("page_path").contains(marker))
     return (
         pv.groupBy("view_id", utc_date("ts").alias("date"), "page_path")
         .agg(F.count(F.lit(1)).alias("pageViews"))
@@ -54,7 +57,7 @@ def faq_pageviews(hits: DataFrame, marker: str = "/faq/") -> DataFrame:
 
 def supply_category_views(hits: DataFrame) -> DataFrame:
     """Daily pageviews and unique pageviews per supply category (content group)."""
-    v = assign_visits(hits, visit_fields=())
+    v = assign_visits(hits, visit_fields=(), columns=("hit_type", "content_group", "page_path"))
     pv = v.where(F.col("hit_type") == "pageview").withColumn(
         "supplyCategory", fit(null_if_placeholder("content_group", (NOT_SET,), empty=False), 295)
     )
@@ -66,7 +69,7 @@ def supply_category_views(hits: DataFrame) -> DataFrame:
 
 def _search_visits(hits: DataFrame) -> DataFrame:
     """Search pageviews with their visit fields, computed once for the two passes over them."""
-    v = assign_visits(hits, visit_fields=())
+    v = assign_visits(hits, visit_fields=(), columns=("hit_type", "search_term", "is_visit_last"))
     return shared(
         v.where((F.col("hit_type") == "pageview") & F.col("search_term").isNotNull()).select(
             "user_id", "view_id", "time_bucket", "session_index", "date", "ts", "hit_id", "hit_type",
@@ -104,13 +107,14 @@ def banner_performance(hits: DataFrame) -> DataFrame:
     later). The few transactions with purchases in several visits of a day are
     joined to the clicks instead, so that each counts as one order.
     """
+    read = (
+        "promo_id", "promo_creative", "promo_name", "promo_position", "promo_action", "product_action",
+        "transaction_id", "revenue", "goal_id",
+    )
     v = shared(
-        assign_visits(hits, visit_fields=())
+        assign_visits(hits, visit_fields=(), columns=read)
         .where(F.col("promo_id").isNotNull() | (F.col("product_action") == "purchase") | (F.col("goal_id") == 18))
-        .select(
-            "user_id", "view_id", "session_index", "date", "ts", "hit_id", "promo_id", "promo_creative",
-            "promo_name", "promo_position", "promo_action", "product_action", "transaction_id", "revenue", "goal_id",
-        )
+        .select("user_id", "view_id", "session_index", "date", "ts", "hit_id", *read)
     )
     visit = ["user_id", "view_id", "session_index"]
     promo = (
@@ -196,7 +200,7 @@ def banner_performance(hits: DataFrame) -> DataFrame:
 
 def carousel_performance(hits: DataFrame, prefixes=CAROUSEL_PREFIXES) -> DataFrame:
     """Daily carousel clicks, adds, unique purchases and revenue per purchase per list and page."""
-    h = dedupe_hits(hits)
+    h = dedupe_hits(hits, "view_id", "ts", "list_name", "page_path", *PURCHASE_COLUMNS)
     starts = F.lit(False)
     for p in prefixes:
         starts = starts | F.col("list_name").startswith(p)
@@ -223,17 +227,26 @@ def carousel_performance(hits: DataFrame, prefixes=CAROUSEL_PREFIXES) -> DataFra
 
 
 def carousel_pageviews(hits: DataFrame, prefix: str = "HOME") -> DataFrame:
-    """Pages on which product lists with a name prefix were shown, with their list hit counts."""
-    h = dedupe_hits(hits).where(F.col("list_name").startswith(prefix))
-    return h.groupBy(
-        "view_id", utc_date("ts").alias("date"), F.col("list_name").alias("productListName"),
-        F.col("page_path").alias("pagepath"),
-    ).agg(F.count(F.lit(1)).alias("pageviews"))
+    """Daily pageviews of pages by the product lists used on them, for lists with a name prefix.
+
+    Pageviews carry no list name, so a visit's views of a page count for every
+    list that the visit used on that page.
+    """
+    v = assign_visits(hits, visit_fields=(), columns=("hit_type", "list_name", "page_path"))
+    pages = v.groupBy("view_id", "date", "user_id", "session_index", "page_path").agg(
+        F.count_if(F.col("hit_type") == "pageview").alias("views"),
+        F.collect_set(F.when(F.col("list_name").startswith(prefix), F.col("list_name"))).alias("lists"),
+    )
+    return (
+        pages.select("view_id", "date", F.explode("lists").alias("productListName"), F.col("page_path").alias("pagepath"), "views")
+        .groupBy("view_id", "date", "productListName", "pagepath")
+        .agg(F.sum("views").alias("pageviews"))
+    )
 
 
 def trend_lists(hits: DataFrame, prefix: str = "trend") -> DataFrame:
     """Daily unique purchases and revenue per purchase for lists whose name begins with a prefix."""
-    h = dedupe_hits(hits).where(
+    h = dedupe_hits(hits, "view_id", "ts", "list_name", *PURCHASE_COLUMNS).where(
         (F.col("product_action") == "purchase") & F.col("list_name").startswith(prefix)
     )
     g = h.groupBy(
@@ -395,10 +408,15 @@ SELECT date, view_id AS source, left(list_name, 190) AS carousel_name, carousel_
 FROM g
 """
 
-CAROUSEL_PAGEVIEWS_SQL = """
-SELECT view_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, list_name AS productListName,
-  page_path AS pagepath, count(*) AS pageviews
-FROM (SELECT DISTINCT ON (hit_id) * FROM hits) WHERE starts_with(list_name, 'HOME') GROUP BY ALL
+CAROUSEL_PAGEVIEWS_SQL = VISITS_SQL + """
+, used AS (
+  SELECT DISTINCT user_id, view_id, session_index, date, list_name, page_path
+  FROM visits WHERE starts_with(list_name, 'HOME')
+)
+SELECT u.view_id, u.date, u.list_name AS productListName, u.page_path AS pagepath, count(v.hit_id) AS pageviews
+FROM used u LEFT JOIN visits v ON v.user_id = u.user_id AND v.view_id = u.view_id
+  AND v.session_index = u.session_index AND v.page_path IS NOT DISTINCT FROM u.page_path AND v.hit_type = 'pageview'
+GROUP BY ALL
 """
 
 TREND_LISTS_SQL = """

@@ -56,7 +56,7 @@ def fresh_users_by_page(hits, products, categories, category_tree, supply, first
 
     `firsts` has each new user's first hit ever; without it, `hits` must hold all history.
     """
-    v = assign_visits(hits, visit_fields=())
+    v = assign_visits(hits, visit_fields=(), columns=("hit_type", "page_path"))
     pv = v.where(F.col("hit_type") == "pageview")
     counts = pv.groupBy("date", "page_path").agg(
         F.count(F.lit(1)).alias("page_view"),

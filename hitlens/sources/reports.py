@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitlens.functions.text import whole_number
+from hitlens.session import shared
 from hitlens.sources.tables import read_table
 
 REPORT_BODY_SCHEMA = (
@@ -67,25 +68,31 @@ def flatten_report(pages: DataFrame) -> DataFrame:
 
 
 def pages_read(pages: DataFrame) -> DataFrame:
-    """The pages a paged read consumes, with their parsed first report."""
+    """The pages a paged read consumes, with their parsed first report.
+
+    The windows see each page's numbers only; the bodies, parsed once, are
+    joined to the pages that were read.
+    """
+    parsed = shared(
+        parse_first_report(pages).drop("body")
+        .withColumn("_n", F.coalesce(F.size("rep.data.rows"), F.lit(0)))
+        .withColumn("_page", F.monotonically_increasing_id())
+    )
     latest = Window.partitionBy(*REPORT_KEY, "start_index").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    p = (
-        pages.withColumn("_rank", F.row_number().over(latest))
+    chain = Window.partitionBy(*REPORT_KEY).orderBy("start_index")
+    before = chain.rowsBetween(Window.unboundedPreceding, -1)
+    read = (
+        parsed.select(*REPORT_KEY, "start_index", "page_size", "fetched_at", "page_id", "_n", "_page")
+        .withColumn("_rank", F.row_number().over(latest))
         .where(F.col("_rank") == 1)
         .where(F.col("page_size") > 0)
         .where(F.pmod(F.col("start_index") - 1, F.col("page_size")) == 0)
-    )
-    p = parse_first_report(p).withColumn("_n", F.coalesce(F.size("rep.data.rows"), F.lit(0)))
-    chain = Window.partitionBy(*REPORT_KEY).orderBy("start_index")
-    before = chain.rowsBetween(Window.unboundedPreceding, -1)
-    p = (
-        p.withColumn("_k", ((F.col("start_index") - 1) / F.col("page_size")).cast("long"))
+        .withColumn("_k", ((F.col("start_index") - 1) / F.col("page_size")).cast("long"))
         .withColumn("_consecutive", F.col("_k") == F.row_number().over(chain) - 1)
         .withColumn("_stopped", F.coalesce(F.sum((F.col("_n") < F.col("page_size")).cast("int")).over(before), F.lit(0)) > 0)
+        .where(F.col("_consecutive") & ~F.col("_stopped") & (F.col("start_index") >= 1))
     )
-    return p.where(F.col("_consecutive") & ~F.col("_stopped") & (F.col("start_index") >= 1)).drop(
-        "_rank", "_consecutive", "_stopped", "_k"
-    )
+    return parsed.join(read.select("_page"), "_page", "left_semi").drop("_page", "_n")
 
 
 def report_rows(pages: DataFrame) -> DataFrame:

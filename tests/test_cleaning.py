@@ -29,6 +29,8 @@ def test_coerce_numeric(spark):
     assert [r.v for r in c.coerce_numeric(df, {"v": "long"}).collect()] == [12, -3, None, None]
     assert [r.v for r in c.coerce_numeric(df, {"v": "long"}, "zero").collect()] == [12, -3, 0, 0]
     assert c.coerce_numeric(df, {"v": "long"}, "drop").count() == 2
+    large = spark.createDataFrame([("9007199254740993",), ("1e30",), ("NaN",), ("1e3",)], "v string")
+    assert [r.v for r in c.coerce_numeric(large, {"v": "long"}).collect()] == [9007199254740993, None, None, 1000]
 
 
 def test_match_split_and_dates(spark):
