@@ -56,6 +56,10 @@ def test_scans_read_only_needed_columns(spark, small):
     assert "cart_payload" not in scan and "promo_name" not in scan
 
 
+def test_repeated_hits_are_dropped_without_sorting(spark, small):
+    assert "SortAggregate" not in physical(traffic.page_type_traffic_job(spark, small))
+
+
 def test_library_never_cuts_lineage_locally():
     import pathlib
 

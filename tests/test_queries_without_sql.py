@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hitlens.functions.jalali import jalali_parts
 from hitlens.operators.hits import first_hits, sessionize
 from hitlens.operators.paging import ordered_page
-from hitlens.plans import approx, carts, commerce, dashboards, marketing, users
+from hitlens.plans import approx, carts, commerce, dashboards, engagement, marketing, users
 from hitlens.plans.acquisition import sampled_acquisition_report, traffic_acquisition
 from hitlens.sources.tables import SCHEMAS, read_hits, read_table
 
@@ -108,6 +108,27 @@ def test_pages_cover_every_row_once(spark, medium):
     assert pages == whole
 
 
+def test_pages_ordered_by_text_and_date(spark):
+    day = dt.date(2024, 3, 1)
+    rows = [("b", day, 1), ("a", day, 2), (None, day, 3), ("a", None, 4), ("a", day + dt.timedelta(1), 5)]
+    df = spark.createDataFrame(rows, "name string, day date, id long")
+    pages = [[r.id for r in ordered_page(df, ["name", "day"], 2, offset).collect()] for offset in (0, 2, 4, 6)]
+    assert pages == [[3, 4], [2, 5], [1], []]
+
+
+def test_list_pageviews_count_views_of_the_visit(spark):
+    # made-up hits: one visit views page /a twice and uses a list there; another visit only views it
+    ts = dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)
+    names = spark.createDataFrame([], SCHEMAS["hits"]).columns
+    made = [(1, 1, "pageview", None), (2, 1, "pageview", None), (3, 1, "event", "HOME_top"), (4, 1, "event", "HOME_top"), (5, 2, "pageview", None)]
+    rows = [
+        tuple({"hit_id": i, "ts": ts, "user_id": u, "view_id": "v", "hit_type": kind, "list_name": name, "page_path": "/a"}.get(c) for c in names)
+        for i, u, kind, name in made
+    ]
+    got = engagement.carousel_pageviews(spark.createDataFrame(rows, SCHEMAS["hits"])).collect()
+    assert [(r.productListName, r.pagepath, r.pageviews) for r in got] == [("HOME_top", "/a", 2)]
+
+
 def test_orders_by_ids_with_repeats_and_unknown_ids(spark, medium):
     orders = read_table(spark, medium, "shop_orders")
     some = [r.id for r in orders.limit(3).collect()]
