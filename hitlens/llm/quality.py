@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,10 @@ from hitlens.sources.tables import read_table
 FEWEST_WORDS = 10
 REPEATED_PERCENT = 20
 REPEATED_RUN = 5
-BAND_BITS = 0.3
-"""Half width of a language's band around its median, in bits a character, for endless texts."""
-BAND_SPREADS = 6
-"""What shorter texts get besides, in quartile spreads over the root of their characters."""
+WORDS_A_SYMBOL = 10
+"""Fluent texts, from which the models and the bands come, have so many words for each symbol at least."""
+BAND_QUARTILES = 12
+"""How far a text may lie from its language's median, in distances from the median of fluent texts to their quartile on that side."""
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -67,17 +68,38 @@ def text_counts(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
+def base_rules(n_words: Any, n_repeat_words: Any) -> Any:
+    """Whether texts are too short or repeat themselves; takes columns and arrays alike."""
+    return (n_words < FEWEST_WORDS) | (100 * n_repeat_words > REPEATED_PERCENT * n_words)
+
+
+def few_symbols(n_words: Any, n_symbols: Any) -> Any:
+    return WORDS_A_SYMBOL * n_symbols <= n_words
+
+
+def fluent_texts(texts: DataFrame) -> DataFrame:
+    """The text and lang of all texts that pass the base rules and have few symbols."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.blocks(batches):
+            n = text_counts(*words.text_bytes(batch.column("text")))
+            yield batch.filter(pa.array(~base_rules(n["n_words"], n["n_repeat_words"]) & few_symbols(n["n_words"], n["n_symbols"])))
+
+    return texts.select("text", "lang").mapInArrow(choose, "text string, lang string")
+
+
 def score_quality(documents: DataFrame) -> DataFrame:
     """Judge every document: base rules first, then a perplexity band of its language.
 
     Returns doc_id, the counts, base_failed, kept and bits_per_char (log2 of
-    the perplexity). The model of a language is trained on all its texts and
-    the band lies around the median of those that pass the base rules. Null
-    languages form one of their own. A null or empty text has no words and
-    fails the base rules.
+    the perplexity). The model of a language is trained on its fluent texts,
+    and the band lies around their median, as wide as they spread on each
+    side. Texts of a language without fluent ones are judged by the base rules
+    alone. Null languages form one of their own. A null or empty text has no
+    words and fails the base rules.
     """
     texts = documents.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    model = charmodel.train(texts, charmodel.every_character, modified=True)
+    model = charmodel.train(fluent_texts(texts), charmodel.every_character, modified=True)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = charmodel.TextScores(model, charmodel.every_character())
@@ -96,16 +118,15 @@ def score_quality(documents: DataFrame) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
     scored = staged(texts.mapInArrow(
         score, f"doc_id {kind}, lang string, {', '.join(f'{c} long' for c in COUNTS)}, bits_per_char double, n_predicted long",
-    ).withColumn("base_failed", (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))), "quality")
-    passed = scored.where("not base_failed")
-    medians = passed.groupBy("lang").agg(F.percentile_approx("bits_per_char", 0.5, 10_000).alias("median"))
+    ).withColumn("base_failed", base_rules(F.col("n_words"), F.col("n_repeat_words"))), "quality")
+    fluent = scored.where(~F.col("base_failed") & few_symbols(F.col("n_words"), F.col("n_symbols")))
+    medians = fluent.groupBy("lang").agg(F.percentile_approx("bits_per_char", 0.5, 10_000).alias("median"))
+    # the shorter a text, the further chance takes it from the median
     away = (F.col("bits_per_char") - F.col("median")) * F.sqrt("n_predicted")
-    bands = passed.join(F.broadcast(medians), "lang").groupBy("lang").agg(
-        F.first("median").alias("median"), F.percentile_approx(away, [0.25, 0.75], 10_000).alias("q"),
-    ).select("lang", "median", (F.col("q")[1] - F.col("q")[0]).alias("spread"))
+    bands = fluent.join(F.broadcast(medians), "lang").groupBy("lang").agg(
+        F.first("median").alias("median"), F.percentile_approx(away, [0.25, 0.75], 10_000).alias("quartiles"))
     # medians and bands have one row for each language
-    width = BAND_BITS + BAND_SPREADS * F.col("spread") / F.sqrt("n_predicted")
-    fits = F.abs(F.col("bits_per_char") - F.col("median")) <= width
+    fits = away.between(BAND_QUARTILES * F.col("quartiles")[0], BAND_QUARTILES * F.col("quartiles")[1])
     return scored.join(F.broadcast(bands), "lang", "left").select(
         "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(fits, F.lit(True))).alias("kept"), "bits_per_char")
 

@@ -107,4 +107,7 @@ def test_text_unlike_its_language_is_not_kept(spark, medium):
     found = quality.score_quality(documents.unionByName(spark.createDataFrame([(-1, noise, "en", "")], documents.schema)))
     kept = {r["doc_id"]: r["kept"] for r in found.where("not base_failed").collect()}
     assert not kept.pop(-1)
-    assert sum(kept.values()) > 0.97 * len(kept)
+    labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{medium}/labels.parquet").collect()}
+    good, poor = ([kept[d] for d in kept if labels.get(d) == quality] for quality in (1, 0))
+    assert sum(good) > 0.97 * len(good)
+    assert len(poor) > 20 and sum(poor) < 0.1 * len(poor)
