@@ -18,9 +18,11 @@ UNKNOWN = "und"
 PARTS, HELD_OUT = 4, 2
 SURE_CHARACTERS = 50
 """A text's evidence counts as that of so many characters at most: characters of one text are not independent."""
-REJECT_QUANTILE = 0.999
-REJECT_SLACK_BITS = 1.0
-"""A text is rejected when it costs so much more than nearly all texts of its language."""
+REJECT_QUARTILES = 5
+REJECT_SLACK_BITS = 1.2
+"""A text is rejected when it costs so many bits more than the median of the texts known to be in its
+language, and so many distances from that median to the upper quartile besides. Neither moves much when
+some of those texts are named wrongly."""
 REJECT_SHORT_BITS = 12.0
 """Shorter texts may cost more: these bits over the root of their characters."""
 
@@ -60,20 +62,26 @@ def identify_languages(documents: DataFrame, keep: list[str] | None = None) -> D
     columns in `document`, with lang_pred, score (the language's share of the
     evidence, 0 to 1), bits_per_char and rejected. A null text, or one without
     a letter, gets `und`, score 0 and is rejected, and so is one that costs far
-    more than the texts of its language do. Ties go to the first language by
-    name; if nothing can be learned, every text gets `und`.
+    more than texts whose `lang` is the predicted one: those held out, or all
+    of them if none is. However many texts are in unknown languages, they do
+    not move that limit. Ties go to the first language by name; if nothing can
+    be learned, every text gets `und`.
     """
     learned = documents.where(F.col("lang").isNotNull() & ~held_out())
     model = charmodel.train(learned, charmodel.letters_only, modified=False)
     found = staged(annotate(
-        documents, language_chooser(model), "lang_pred string, score double, bits_per_char double, n_letters long", keep,
+        documents, language_chooser(model), "lang_pred string, score double, bits_per_char double, n_letters long",
+        keep and list(dict.fromkeys([*keep, "doc_id", "lang"])),
     ), "languages")
     # one limit for each language that a model knows: a table of bounded size
     cost = F.col("bits_per_char") - REJECT_SHORT_BITS / F.sqrt("n_letters")
-    limits = found.where(F.col("lang_pred") != UNKNOWN).groupBy("lang_pred").agg(
-        (F.percentile_approx(cost, REJECT_QUANTILE, 10_000) + REJECT_SLACK_BITS).alias("limit"))
+    apart = held_out(doc_id="document.doc_id")
+    quartiles = F.coalesce(*(F.percentile_approx(c, [0.5, 0.75], 10_000) for c in (F.when(apart, F.col("bits_per_char")), F.col("bits_per_char"))))
+    limits = found.where(F.col("document.lang") == F.col("lang_pred")).groupBy("lang_pred").agg(quartiles.alias("q")).select(
+        "lang_pred", (F.col("q")[0] + REJECT_QUARTILES * (F.col("q")[1] - F.col("q")[0]) + REJECT_SLACK_BITS).alias("limit"))
     rejected = F.when(F.col("lang_pred") == UNKNOWN, True).otherwise(F.coalesce(cost > F.col("limit"), F.lit(False)))
-    return found.join(F.broadcast(limits), "lang_pred", "left").select("document", "lang_pred", "score", "bits_per_char", rejected.alias("rejected"))
+    document = F.struct(*(F.col(f"document.`{c}`") for c in keep)).alias("document") if keep else F.col("document")
+    return found.join(F.broadcast(limits), "lang_pred", "left").select(document, "lang_pred", "score", "bits_per_char", rejected.alias("rejected"))
 
 
 def identify_languages_job(spark: SparkSession, base: str) -> DataFrame:

@@ -66,6 +66,17 @@ def test_languages_of_held_out_documents(spark, medium):
     assert found.where("rejected").count() == 0
 
 
+@pytest.mark.parametrize("named", [None, "en"])
+def test_texts_in_an_unknown_language_are_rejected(spark, medium, named):
+    """A tenth of the texts is in a language that no text teaches; some may even bear another's name."""
+    documents = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text", "lang")
+    unknown = F.col("lang") == "es"
+    lang = F.when(~unknown, F.col("lang")).when(language.held_out(), F.lit(named))
+    found = language.identify_languages(documents.withColumn("unknown", unknown).withColumn("lang", lang), ["unknown"]).select("document.unknown", "rejected").toPandas()
+    assert found[found["unknown"]]["rejected"].mean() > 0.9
+    assert found[~found["unknown"]]["rejected"].mean() < 0.005
+
+
 def test_languages_of_odd_rows(spark):
     rows = [(1, "the cat sat on the mat and the dog", "en", "x"), (2, "der hund und die katze sitzen", "de", None), (None, None, None, None),
             (4, "", "en", None), (5, "12 34 !!", "de", None), (7, "the dog", None, None), (7, "the dog", None, None), (8, "die katze " * 5000, None, None)]
