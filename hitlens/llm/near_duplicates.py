@@ -1,7 +1,7 @@
 """N-gram Jaccard join: which documents share nearly all runs of five words.
 
-A MinHash LSH forest proposes candidates: every tree sorts texts by a prefix
-of their signatures, and texts with equal prefixes meet. Candidates are then
+MinHash banding proposes candidates: texts meet when all minimum hashes of one
+of their bands (called trees below) are equal. Candidates are then
 compared exactly, many at once, so that pairs are counted but never written
 out. Equal texts are joined first and stand for one another.
 """
