@@ -27,14 +27,13 @@ from hitlens.llm.columns import annotate
 from hitlens.llm.staging import staged
 from hitlens.sources.tables import read_table
 
-REMEMBERED_UNITS = 300_000
-REMEMBERED_TOKENS = 4_000_000
+REMEMBERED_UNITS = 200_000
+REMEMBERED_TOKENS = 2_000_000
 LANE_UNITS = 64
 """A longer text is merged as several lanes, so that all lanes of a block end at about the same step."""
-LINKS_AT_ONCE = 2_000_000
-TEXT_BYTES = 4 << 20
-BLOCK_TEXTS = 8
-"""Runs of TEXT_BYTES of text that count their links together."""
+LINKS_AT_ONCE = 500_000
+BLOCK_RUNS = 16
+"""Runs of texts, of a megabyte each, that count their links together."""
 ID_BITS = 20
 """Room for a token id in a pair of ids."""
 SPACE_PIECE = "▁"
@@ -235,16 +234,16 @@ def score_links(documents: DataFrame, byte_bpe: str, piece_model: str, keep: lis
             x = aligner(byte_bpe, piece_model)(texts)
             pairs, times, bounds = linked_pairs(x)
             links = np.add.reduceat(np.append(times, 0), bounds[:-1]) * (np.diff(bounds) > 0)
-            block = TaskContext.get().partitionId() << 32 | done // BLOCK_TEXTS
+            block = TaskContext.get().partitionId() << 32 | done // BLOCK_RUNS
             done += 1
             return [*(pa.array(v, pa.int64()) for v in (np.diff(x.a_bounds), np.diff(x.b_bounds), np.diff(x.bounds), links)),
                     *(describe(x) if describe else []), pa.array(np.full(len(texts), block)),
-                    _lists(pairs, bounds, pa.int64()), _lists(times, bounds, pa.int64())]
+                    _lists(pairs, bounds, pa.int64()), _lists(times, bounds, pa.int32())]
 
         return compute
 
     own = ", ".join(filter(None, [numbers, fields]))
-    found = staged(annotate(documents, make, f"{own}, block long, pairs array<long>, times array<long>", keep, TEXT_BYTES), "links")
+    found = staged(annotate(documents, make, f"{own}, block long, pairs array<long>, times array<int>", keep), "links")
     held = staged(found.select("block", F.explode("pairs").alias("pair")).groupBy("block", "pair").agg(F.count("*").alias("n")), "pairs")
     counts = held.groupBy("pair").agg(F.sum("n").alias("texts")).withColumn("a", F.shiftright("pair", ID_BITS))
     most = counts.groupBy("a").agg(F.max("texts").alias("most"))
@@ -264,6 +263,7 @@ def score_links(documents: DataFrame, byte_bpe: str, piece_model: str, keep: lis
             total = np.zeros(len(size), np.int64)
             np.add.at(total, row, value)
             out = out.append_column(name, pa.array(total))
+        pa.default_memory_pool().release_unused()
         return out
 
     schema = StructType([*found.select(*kept).schema, *_parse_datatype_string("n_best long, count_sum long")])
