@@ -32,7 +32,10 @@ def dedupe_hits(hits: DataFrame, *columns: str) -> DataFrame:
     repeated a huge number of times sends at most one copy per task. With
     `columns`, the result has hit_id and these only; copies are then dropped by
     hashing instead of sorting, and filters on the columns reach the scan.
+    Hits that `assign_visits` returned have no copies left.
     """
+    if "session_index" in hits.columns:
+        return hits
     if columns:
         return hits.select(*dict.fromkeys(["hit_id", *columns])).distinct()
     return hits.dropDuplicates(["hit_id"])
@@ -65,7 +68,12 @@ def assign_visits(
     `columns` names what the caller reads besides hit_id, ts, user_id, view_id
     and the columns added; then is_visit_last is added only if named, `visit`
     only with `visit_fields`, and plans without them need no sorted aggregate.
+
+    Hits that have their visits already come back as they are: several reports
+    can share one assignment.
     """
+    if "session_index" in hits.columns:
+        return hits
     mark_last = columns is None or "is_visit_last" in columns
     mark_first = columns is None or bool(visit_fields)
     if bucket_minutes is None:

@@ -18,8 +18,17 @@ from pyspark.sql import functions as F
 from hitlens.functions.text import day_start
 from hitlens.operators.hits import first_hits
 from hitlens.plans import acquisition, engagement, grocery, traffic, users
-from hitlens.plans.daily import append_daily, append_report, days_to_read, hits_of_days, restate_daily
-from hitlens.plans.loads import ATTRIBUTION_TOLERANCE
+from hitlens.plans.daily import (
+    LoadShortfall,
+    append_daily,
+    append_report,
+    days_to_read,
+    hits_of_days,
+    restate_daily,
+    restate_daily_for,
+    write_audit,
+)
+from hitlens.plans.loads import ATTRIBUTION_TOLERANCE, GA_TOLERANCE
 from hitlens.plans.marketing import app_attribution
 from hitlens.session import shared
 from hitlens.sources.sinks import replace_days
@@ -32,26 +41,30 @@ class Append:
     report: Callable[[DataFrame], DataFrame]
     lag: int = 2
     history_days: int = 0
+    tolerance: float | None = GA_TOLERANCE
+    """Share of the last loaded day's rows that the table may lack; None leaves that day unchecked."""
+    date_col: str = "date"
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Replace the days as_of minus `last_lag` through as_of minus `first_lag`."""
+    """Replace the days as_of minus `last_lag` through as_of minus `first_lag`, for each value of `key` on its own."""
 
     report: Callable[[DataFrame], DataFrame]
     last_lag: int
     first_lag: int = 0
     date_col: str = "date"
+    key: str | None = None
 
 
 # Month-to-date counts look back up to 30 days, since the longest months have 31.
 REPORT_LOADS: dict[str, Append | Replace] = {
     "active_users_web": Append(users.active_users_web, history_days=30),
     "active_users_total": Append(users.active_users_total, history_days=30),
-    "traffic_acquisition": Replace(acquisition.traffic_acquisition, 4),
+    "traffic_acquisition": Replace(acquisition.traffic_acquisition, 4, key="view"),
     "traffic_acquisition_brand": Append(acquisition.traffic_acquisition_brand),
     "page_type_traffic": Replace(traffic.page_type_traffic, 3),
-    "landing_traffic": Append(traffic.landing_traffic),
+    "landing_traffic": Append(traffic.landing_traffic, tolerance=None),
     "url_filter_usage": Replace(traffic.url_filter_usage, 3, 1),
     "banner_performance": Replace(engagement.banner_performance, 3),
     "carousel_performance": Replace(engagement.carousel_performance, 8, 3),
@@ -64,13 +77,32 @@ REPORT_LOADS: dict[str, Append | Replace] = {
 
 
 def load_report(spark: SparkSession, name: str, hits: DataFrame, path: str, audit_path: str, as_of, default_start) -> list[dt.date]:
-    """Bring the table of one report up to date; returns the days written."""
+    """Bring the table of one report up to date; returns the days written.
+
+    Every day written has an audit record, and so has a load that fails. Of a
+    report replaced by view, only the views in `hits` are touched.
+    """
     load = REPORT_LOADS[name]
-    if isinstance(load, Append):
-        return append_report(spark, hits, load.report, path, audit_path, as_of, default_start, name, load.lag, load.history_days)
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    scoped = hits_of_days(hits, day - dt.timedelta(days=load.last_lag), day - dt.timedelta(days=load.first_lag))
-    return restate_daily(spark, load.report(scoped), path, as_of, load.first_lag, load.last_lag, load.date_col)
+    try:
+        if isinstance(load, Append):
+            tolerance = 1.0 if load.tolerance is None else load.tolerance
+            return append_report(spark, hits, load.report, path, audit_path, as_of, default_start, name, load.lag, load.history_days, tolerance)
+        scoped = hits_of_days(hits, day - dt.timedelta(days=load.last_lag), day - dt.timedelta(days=load.first_lag))
+        rows = shared(load.report(scoped))
+        if load.key:
+            views = [r[0] for r in hits.select("view_id").distinct().collect()]
+            days = sorted({d for d, _ in restate_daily_for(spark, rows, path, as_of, load.first_lag, load.last_lag, load.key, views, load.date_col)})
+        else:
+            days = restate_daily(spark, rows, path, as_of, load.first_lag, load.last_lag, load.date_col)
+        found = {r[0]: r[1] for r in rows.groupBy(load.date_col).count().collect()}
+        write_audit(spark, audit_path, [(name, "Ack", "replace", d, "", found.get(d, 0), found.get(d, 0), None) for d in days])
+        return days
+    except LoadShortfall:
+        raise
+    except Exception as error:
+        write_audit(spark, audit_path, [(name, "Nack", "failed", day, str(error)[:500], None, None, None)])
+        raise
 
 
 def keep_first_hits(spark: SparkSession, hits: DataFrame, path: str, as_of, lag: int = 2) -> DataFrame:

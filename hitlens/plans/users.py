@@ -18,7 +18,7 @@ def active_users(hits: DataFrame, by=("device_category",), window_days: int = 30
     Everything derives from one user-day table (with each user-day's visit
     count), computed once; a visit with hits in a group counts once there.
     """
-    v = assign_visits(hits, visit_fields=())
+    v = assign_visits(hits, visit_fields=(), columns=tuple(by))
     ud = shared(
         v.groupBy("view_id", *by, "user_id", "date").agg(F.count_distinct("session_index").alias("_visits"))
     )
@@ -95,7 +95,7 @@ def mark_new_users(hits: DataFrame) -> DataFrame:
 
 def new_vs_returning(hits: DataFrame) -> DataFrame:
     """Daily users and visits split into new (first hit ever that day) and returning users."""
-    v = assign_visits(hits, visit_fields=())
+    v = assign_visits(hits, visit_fields=(), columns=())
     per_user = v.groupBy("view_id", "date", "user_id").agg(
         F.count_distinct("session_index").alias("_visits")
     )

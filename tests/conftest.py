@@ -13,7 +13,7 @@ from hitlens.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session("local[4]")
+    s = local_session("local[4]", **{"spark.sql.maxMetadataStringLength": "2000"})
     s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s
 

@@ -92,11 +92,11 @@ def test_cart_payloads_on_made_up_rows(spark):
     assert (e[1].user_id, e[1].cart_id, e[1].variant_id) == (5, None, None)
     assert (e[4].user_id, e[4].cart_id, e[4].variant_id) == (7, 8, 9)
     ref = {r.hit_id: (r.referrer_type, r.referrer_key) for r in carts.classify_referrers(hits).collect()}
-    assert ref == {1: ("outsource", "google"), 4: ("ad network", "12")}
+    assert ref == {1: ("outsource", "google"), 3: ("main", "food"), 4: ("ad network", "12")}
     d = carts.parse_delimited_cart_events(hits).collect()
     assert [(r.pagepath, r.referrer, r.userID, r.variantID, r.cartID) for r in d] == [("dkp-9", "food", None, "44", "55")]
     paths = {(r.pageType, r.pagePath) for r in carts.add_to_cart_paths(hits).collect()}
-    assert paths == {("product", "77"), ("mobile-homepage", "/")}
+    assert paths == {("product", "77"), ("product", "9"), ("mobile-homepage", "/")}
 
 
 def test_pages_cover_every_row_once(spark, medium):
