@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from hitlens.functions.jalali import jalali_parts
 from hitlens.functions.text import fit, strip, utc_date, whole_number
 from hitlens.operators.keyed import missing_keys, update_by_key
+from hitlens.plans.dashboards import DAILY_SITE_SUMMARY_SQL, daily_site_summary
+from hitlens.session import shared
 from hitlens.sources.tables import read_table
 
 # Attribution key columns and the widths they are cut to for loading.
@@ -159,10 +161,39 @@ def refresh_maturing(target: DataFrame, source: DataFrame, as_of, days: int = 45
     return update_by_key(target, source, "ID", CAMPAIGN_COUNTERS, scope)
 
 
+def marketing_daily(site: DataFrame, apps: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Web, app and e-mail figures side by side for every day from the first to the last that any of them knows.
+
+    `site` is the daily site summary, `apps` the app attribution (live rows
+    count) and `campaigns` the e-mail campaign report. Each is summed to days,
+    and the days are stacked, so a source without data on a day gives 0 there.
+    """
+    def total(column: str, name: str):
+        return F.coalesce(F.sum(column), F.lit(0)).alias(name)
+
+    parts = (
+        site.groupBy("date").agg(total("sessions", "web_visits"), total("transactions", "web_orders"), total("revenue", "web_revenue")),
+        apps.where(F.col("environment") == "live").groupBy("date").agg(total("installs", "app_installs"), total("sessions", "app_sessions"), total("revenue", "app_revenue")),
+        campaigns.groupBy(F.col("Date").alias("date")).agg(
+            F.count("*").alias("campaigns"), total("Sent", "emails_sent"), total("Opened", "emails_opened"), total("Clicks", "emails_clicked")),
+    )
+    known = shared(parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True))
+    days = known.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null").select(
+        F.explode(F.sequence("first", "last")).alias("date"))
+    numbers = [c for c in known.columns if c != "date"]
+    return days.unionByName(known, allowMissingColumns=True).groupBy("date").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("decimal(18,2)" if c == "web_revenue" else "long").alias(c) for c in numbers))
+
+
 def app_attribution_job(spark: SparkSession, base: str) -> DataFrame:
     return app_attribution(read_table(spark, base, "app_deliverables"), read_table(spark, base, "app_revenue_events"))
 
 
+def marketing_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    campaigns = email_campaigns(read_table(spark, base, "campaigns"), read_table(spark, base, "campaign_summaries"), with_load_time=False)
+    return marketing_daily(daily_site_summary(read_table(spark, base, "hits")), app_attribution_job(spark, base), campaigns)
+
+
 def attribution_scan_job(spark: SparkSession, base: str) -> DataFrame:
     return attribution_scan(read_table(spark, base, "app_deliverables"), read_table(spark, base, "app_revenue_events"))
 
@@ -261,3 +292,15 @@ SELECT 'events', app_token, environment, date, tracker_token, network, campaign,
   os_name, NULL, NULL, NULL, revenue_events, revenue
 FROM app_revenue_events WHERE environment = 'live'
 """
+
+MARKETING_DAILY_SQL = f"""
+WITH w AS (SELECT date, sum(sessions) AS v, sum(transactions) AS o, sum(revenue) AS r FROM ({DAILY_SITE_SUMMARY_SQL}) GROUP BY ALL),
+a AS (SELECT date, sum(installs) AS i, sum(sessions) AS s, sum(revenue) AS r FROM ({APP_ATTRIBUTION_SQL}) WHERE environment = 'live' GROUP BY ALL),
+e AS (SELECT Date AS date, count(*) AS n, sum(Sent) AS s, sum(Opened) AS o, sum(Clicks) AS c FROM ({EMAIL_CAMPAIGN_ROWS_SQL}) GROUP BY ALL),
+d AS (SELECT date FROM w UNION SELECT date FROM a UNION SELECT date FROM e),
+k AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM d)
+SELECT date, coalesce(w.v, 0)::BIGINT AS web_visits, coalesce(w.o, 0)::BIGINT AS web_orders, coalesce(w.r, 0) AS web_revenue,
+  coalesce(a.i, 0)::BIGINT AS app_installs, coalesce(a.s, 0)::BIGINT AS app_sessions, coalesce(a.r, 0)::BIGINT AS app_revenue,
+  coalesce(e.n, 0) AS campaigns, coalesce(e.s, 0)::BIGINT AS emails_sent, coalesce(e.o, 0)::BIGINT AS emails_opened, coalesce(e.c, 0)::BIGINT AS emails_clicked
+FROM k LEFT JOIN w USING (date) LEFT JOIN a USING (date) LEFT JOIN e USING (date)
+"""

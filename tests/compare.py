@@ -38,7 +38,7 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[c] = s.astype("datetime64[us]").astype(str)
+            out[c] = s.astype("datetime64[us]").astype(str).where(s.notna(), None)
         else:
             out[c] = s.map(_cell)
     out = out.astype(object).where(pd.notna(out), None)

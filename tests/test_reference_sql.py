@@ -5,7 +5,21 @@ from __future__ import annotations
 import pytest
 
 from hitlens.operators import hits as hit_ops
-from hitlens.plans import acquisition, commerce, dashboards, engagement, loads, marketing, reporting, traffic, users, visits
+from hitlens.plans import (
+    acquisition,
+    assortment,
+    commerce,
+    customers,
+    dashboards,
+    engagement,
+    journeys,
+    loads,
+    marketing,
+    reporting,
+    traffic,
+    users,
+    visits,
+)
 from hitlens.sources import reports
 from tests.compare import differences, duck
 
@@ -58,6 +72,15 @@ CASES = {
     "page_type_traffic_desktop": (traffic.page_type_traffic_desktop_job, traffic.PAGE_TYPE_TRAFFIC_DESKTOP_SQL),
     "carousel_pageviews": (engagement.carousel_pageviews_job, engagement.CAROUSEL_PAGEVIEWS_SQL),
     "orders_by_ids": (commerce.orders_by_ids_job, commerce.ORDERS_BY_IDS_SQL),
+    "channel_attribution": (journeys.channel_attribution_job, journeys.CHANNEL_ATTRIBUTION_SQL),
+    "page_flow": (journeys.page_flow_job, journeys.PAGE_FLOW_SQL),
+    "search_term_performance": (journeys.search_term_performance_job, journeys.SEARCH_TERM_PERFORMANCE_SQL),
+    "retention_cohorts": (customers.retention_cohorts_job, customers.RETENTION_COHORTS_SQL),
+    "customer_profiles": (customers.customer_profiles_job, customers.CUSTOMER_PROFILES_SQL),
+    "customer_segments": (customers.customer_segments_job, customers.CUSTOMER_SEGMENTS_SQL),
+    "cart_outcomes": (customers.cart_outcomes_job, customers.CART_OUTCOMES_SQL),
+    "category_performance": (assortment.category_performance_job, assortment.CATEGORY_PERFORMANCE_SQL),
+    "marketing_daily": (marketing.marketing_daily_job, marketing.MARKETING_DAILY_SQL),
     "new_vs_returning": (users.new_vs_returning_job, users.NEW_VS_RETURNING_SQL),
 }
 
