@@ -1,14 +1,17 @@
 """Toxicity scores from confirmed toxic examples and unlabelled text.
 
-Few texts have labels, and a text without one may be toxic too. Linear
-classifiers over the words of a text are therefore trained by non-negative
-positive-unlabelled learning: the risk on clean text is estimated as that on
-unlabelled text minus the toxic share of it, and is never let below zero.
+Few texts have labels, and a text without one may be toxic too. A linear
+classifier over the words of a text is therefore trained by non-negative
+positive-unlabelled learning: the risk on clean text is estimated as that on all
+text minus the toxic share of it, and is never let below zero. All texts that may
+be learned from count, whatever their labels; Spark reduces them to the distinct
+sets of telling words that they hold, over which each step adds up its risk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,157 +21,224 @@ from pyspark.sql import functions as F
 from hitlens.llm import words
 from hitlens.llm.columns import annotate
 from hitlens.llm.language import held_out
+from hitlens.llm.staging import staged
 from hitlens.sources.tables import read_table
 
 PARTS, HELD_OUT = 3, 1
-LABELLED_SAMPLE = 6_000
-"""Labelled texts learned from, about half of them toxic; more labels than that are sampled by hash."""
-UNLABELLED_SAMPLE = 12_000
-WORD_BITS = 18
-FEWEST_TEXTS, FEWEST_SHARE = 5, 0.02
-"""A word has a weight only if so many toxic texts hold it, and this share of them."""
-TELLING = 5.0
-"""And if its share among toxic texts lies so many standard errors from that among unlabelled ones."""
-FOLDS = 4
-STEPS = 300
-RATE = 0.05
+LABELLED_SAMPLE = 12_000
+"""Labelled texts of each kind that are used; more than that are sampled by hash."""
+JUDGED = 4
+"""One labelled text in so many does not train the classifier but tells how its scores become probabilities."""
+FEWEST_TEXTS = 3
+"""A word has a weight only if so many toxic texts hold it."""
+TELLING = 6.0
+"""And if chance would give it to so many toxic texts less often than once in e**6 words."""
+STEPS = 40
 SHRINK = 1e-3
+LEAST_RISK = 0.01
+"""The estimated risk on clean text can't go below this: its size counts, smoothed by so much."""
 TOXIC_FROM = 0.7
-EXAMPLE = "fold int, label int, features array<int>"
+TEACHES, JUDGED_TOXIC, JUDGED_CLEAN = 1, 2, 3
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words of each row as numbers, and the row of each."""
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the distinct words of each row, and the row of each."""
     hashes, _, bounds = words.word_hashes(*words.text_bytes(texts), words.LETTERS_DIGITS)
     row = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    pairs = np.unique(row << WORD_BITS | (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64))
-    return pairs & (1 << WORD_BITS) - 1, pairs >> WORD_BITS
+    order = np.lexsort((hashes, row))
+    hashes, row = hashes[order], row[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+    return hashes[new], row[new]
+
+
+def _among(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where hashes stand among sorted known ones, and which of them are there."""
+    place = np.searchsorted(known, hashes)
+    there = place < len(known)
+    there[there] = known[place[there]] == hashes[there]
+    return place[there], there
+
 
+def _word_lists(known: np.ndarray | None) -> Callable[[], Callable[[pa.Array], list[pa.Array]]]:
+    """Each text's distinct words: their hashes, or with `known` the places of those that are known."""
 
-def _feature_lists() -> Callable[[pa.Array], list[pa.Array]]:
     def compute(texts: pa.Array) -> list[pa.Array]:
-        word, row = _features(texts)
-        return [pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32()), pa.array(word, pa.int32()))]
+        found, row = _distinct_words(texts)
+        if known is None:
+            found = found.view(np.int64)
+        else:
+            found, there = _among(known, found)
+            row = row[there]
+        return [pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32()), pa.array(found, pa.int64()))]
 
-    return compute
+    return lambda: compute
 
 
-def _sampled(share: float, *columns: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))
+def texts_with(documents: DataFrame, known: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many of all texts hold each known word, and how many texts there are."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(known) + 1, np.int64)
+        for batch in words.blocks(batches):
+            total[:-1] += np.bincount(_among(known, _distinct_words(batch.column("text"))[0])[0], minlength=len(known))
+            total[-1] += batch.num_rows
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["word", "n"])
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    found = documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(len(known) + 1, np.int64)
+    total[found["word"].to_numpy()] = found["n"].to_numpy()
+    return total[:-1], int(total[-1])
+
+
+class Risk(NamedTuple):
+    """The estimated risk of some weights and its slope."""
 
+    risk: float
+    slope: np.ndarray
 
-def _telling(held: np.ndarray, others: np.ndarray, n_toxic: int, n_unlabelled: int) -> np.ndarray:
-    """Whether a word that `held` toxic and `others` unlabelled texts hold says anything about toxicity."""
-    pooled = (held + others + 1) / (n_toxic + n_unlabelled + 2)
-    error = np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_unlabelled))
-    return (np.abs(held / n_toxic - others / n_unlabelled) > TELLING * error) & (held >= max(FEWEST_TEXTS, FEWEST_SHARE * n_toxic))
-
-
-class Examples:
-    """Sampled texts as rows of word numbers, without words that are never telling."""
-
-    def __init__(self, table: pa.Table):
-        self.fold = table["fold"].to_numpy()
-        label = table["label"].fill_null(-1).to_numpy()
-        self.toxic, self.clean = label == 1, label == 0
-        lists = table["features"].combine_chunks()
-        word = lists.flatten().to_numpy()
-        row = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
-        telling = np.zeros(1 << WORD_BITS, bool)
-        for fold in range(FOLDS):
-            toxic, unlabelled = self.outside(fold)
-            telling |= _telling(*(np.bincount(word[rows[row]], minlength=1 << WORD_BITS) for rows in (toxic, unlabelled)),
-                                max(1, toxic.sum()), max(1, unlabelled.sum()))
-        kept = telling[word]
-        self.words = np.flatnonzero(telling)
-        self.column, self.row = np.searchsorted(self.words, word[kept]), row[kept]
-
-    def outside(self, fold: int) -> tuple[np.ndarray, np.ndarray]:
-        """The toxic and the unlabelled texts that the classifier of a fold learns from."""
-        toxic = self.toxic & (self.fold != fold)
-        return toxic if toxic.any() else self.toxic, ~self.toxic & ~self.clean & (self.fold != fold)
-
-    def scores(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        return np.bincount(self.row, weights[self.column], len(self.fold)) + bias
-
-
-def fit(examples: Examples, prior: float, fold: int) -> tuple[np.ndarray, float]:
-    """Word weights and bias from the toxic and unlabelled texts outside one fold, by Adam with decaying weights."""
-    toxic, unlabelled = examples.outside(fold)
-    n_toxic, n_unlabelled = max(1, toxic.sum()), max(1, unlabelled.sum())
-    telling = _telling(*(np.bincount(examples.column, rows[examples.row], len(examples.words)) for rows in (toxic, unlabelled)), n_toxic, n_unlabelled)
-    x = np.zeros(len(examples.words) + 1)
-    x[-1] = np.log(prior / (1 - prior))
-    mean, square = np.zeros_like(x), np.zeros_like(x)
-    for step in range(1, STEPS + 1):
-        p = _sigmoid(examples.scores(x[:-1], x[-1]))
-        clean_loss = -np.log(np.maximum(1 - p, 1e-12))
-        clean_risk = clean_loss[unlabelled].sum() / n_unlabelled - prior * clean_loss[toxic].sum() / n_toxic
-        as_clean = p * unlabelled / n_unlabelled - prior * p * toxic / n_toxic
-        slope = (p - 1) * toxic * prior / n_toxic + as_clean if clean_risk >= 0 else -as_clean
-        gradient = np.append(np.bincount(examples.column, slope[examples.row], len(x) - 1), slope.sum())
-        gradient[:-1] = telling * (gradient[:-1] + SHRINK * x[:-1])
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        x -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return x[:-1], float(x[-1])
+
+def risk_of(sets: DataFrame, weights: np.ndarray, toxic_share: np.ndarray, prior: float, n_toxic: int, n_texts: int) -> Risk:
+    """The non-negative positive-unlabelled logistic risk over all texts, added up in the tasks.
+
+    `weights` ends with the bias and `toxic_share` (how many of the toxic texts
+    hold each word) with 1. `sets` has distinct features, the number n of texts
+    with them, and how many toxic ones teach.
+    """
+    size = len(weights)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slopes, losses = np.zeros((2, size)), np.zeros(2)
+        for batch in batches:
+            lists = batch.column("features")
+            word = lists.flatten().to_numpy()
+            row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            score = np.bincount(row, weights[word], len(lists)) + weights[-1]
+            for k, name in enumerate(("n", "teaches")):
+                n = batch.column(name).to_numpy()
+                pull = n * _sigmoid(score)
+                slopes[k] += np.append(np.bincount(word, pull[row], size - 1), pull.sum())
+                losses[k] += n @ np.logaddexp(0, score)
+        yield pa.RecordBatch.from_arrays([pa.array([np.append(slopes.ravel(), losses)])], names=["total"])
+
+    parts = sets.select("features", "n", "teaches").mapInArrow(add, "total array<double>").toArrow()["total"]
+    total = np.sum([np.array(p) for p in parts.to_pylist()], axis=0)
+    (over_all, over_toxic), (all_clean, toxic_clean) = total[:-2].reshape(2, size), total[-2:] / (n_texts, n_toxic)
+    clean = all_clean - prior * toxic_clean
+    floored = np.hypot(clean, LEAST_RISK)
+    shrunk = np.append(weights[:-1], 0)
+    return Risk(prior * (toxic_clean - weights @ toxic_share) + floored + SHRINK / 2 * shrunk @ shrunk,
+                prior * (over_toxic / n_toxic - toxic_share) + clean / floored * (over_all / n_texts - prior * over_toxic / n_toxic) + SHRINK * shrunk)
+
+
+def descend(evaluate: Callable[[np.ndarray], Risk], weights: np.ndarray) -> np.ndarray:
+    """Lower the risk by quasi-Newton steps, shortened until they do."""
+    now, past = evaluate(weights), []
+    for _ in range(STEPS):
+        step, used = now.slope.copy(), []
+        for moved, turned in reversed(past):
+            used.append(moved @ step / (moved @ turned))
+            step -= used[-1] * turned
+        step *= past[-1][0] @ past[-1][1] / (past[-1][1] @ past[-1][1]) if past else 1 / max(1e-9, np.abs(step).max())
+        for (moved, turned), share in zip(past, reversed(used)):
+            step += moved * (share - turned @ step / (moved @ turned))
+        size = 1.0
+        after = evaluate(weights - step)
+        while after.risk > now.risk - 1e-4 * size * (now.slope @ step):
+            size /= 2
+            if size < 0.01:
+                return weights
+            after = evaluate(weights - size * step)
+        moved, turned = -size * step, after.slope - now.slope
+        if moved @ turned > 1e-12:
+            past = [*past[-9:], (moved, turned)]
+        weights = weights + moved
+        if now.risk - after.risk < 1e-5 * abs(now.risk):
+            return weights
+        now = after
+    return weights
 
 
 def calibrate(score: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[float, float]:
-    """Slope and offset that turn scores into probabilities, from texts that a classifier had not seen."""
-    slope, offset = 1.0, 0.0
-    if not len(score):
-        return slope, offset
-    share = toxic.mean()
-    weight = np.where(toxic, prior / max(share, 1e-9), (1 - prior) / max(1 - share, 1e-9))
-    for _ in range(50):
-        p = _sigmoid(slope * score + offset)
-        error, spread = weight * (p - toxic), weight * p * (1 - p)
-        a, b, c = (spread * score**2).sum() + 1e-3, (spread * score).sum(), spread.sum() + 1e-3
-        g, h = (error * score).sum() + 1e-3 * (slope - 1), error.sum()
-        slope, offset = slope - (c * g - b * h) / (a * c - b * b), offset - (a * h - b * g) / (a * c - b * b)
-        slope, offset = float(np.clip(slope, 0.05, 20)), float(np.clip(offset, -20, 20))
-    return slope, offset
-
-
-def learn(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
-    """Train the classifiers, one in each task, and average them into one weight per word number and a bias.
+    """Slope and offset that turn scores into probabilities, from texts that the classifier had not seen.
+
+    Toxic texts weigh as much as the prior says. No text is taken for quite
+    certain, so that scores which part the labels have an answer too.
+    """
+    n = toxic.sum(), (~toxic).sum()
+    aim = np.where(toxic, (n[0] + 1) / (n[0] + 2), 1 / (n[1] + 2))
+    weight = np.where(toxic, prior / n[0], (1 - prior) / n[1])
+    x, best = np.stack([score, np.ones(len(score))]), np.array([1.0, 0.0])
+
+    def loss(line: np.ndarray) -> float:
+        return float((weight * (np.logaddexp(0, line @ x) - aim * (line @ x))).sum())
+
+    for _ in range(100):
+        p = _sigmoid(best @ x)
+        step = np.linalg.solve((x * weight * p * (1 - p)) @ x.T + 1e-6 * np.eye(2), x @ (weight * (p - aim)))
+        while loss(best - step) > loss(best) and np.abs(step).max() > 1e-6:
+            step /= 2
+        if np.abs(step).max() < 1e-6:
+            break
+        best = best - step
+    return max(float(best[0]), 0.0), float(best[1])
+
+
+def _sampled(kind: int, n: int) -> Column:
+    return (F.col("toxic") == kind) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(int(min(1, LABELLED_SAMPLE / max(1, n)) * (1 << 20))))
+
+
+def learn(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the telling words, and their weights with the bias at the end.
 
     Only labels of documents that are not held out are read. The toxic share
     of all of them is the class prior. Without a toxic text every score is 0.
     """
-    spark = documents.sparkSession
-    known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(PARTS, HELD_OUT)).groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    n = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    nothing = np.zeros(0, np.uint64), np.array([-30.0])
+    known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(PARTS, HELD_OUT)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    n = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not n.get(1):
-        return np.zeros(1 << WORD_BITS, np.float32), -30.0
+        return nothing
     prior = min(max(n[1] / sum(n.values()), 0.001), 0.9)
-    half = LABELLED_SAMPLE // 2
-    chosen = known.where(F.when(F.col("label") == 1, _sampled(half / n[1], "doc_id")).otherwise(_sampled(half / max(1, n.get(0, 0)), "doc_id")))
-    share = UNLABELLED_SAMPLE / max(1, documents.count())
-    sample = documents.where(~held_out(PARTS, HELD_OUT)).select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left") \
-        .where(F.col("label").isNotNull() | _sampled(share, "doc_id", F.lit("unlabelled")))
-    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
-    found = annotate(sample.withColumn("fold", fold), _feature_lists, "features array<int>", ["fold", "label"])
-    examples = Examples(found.select("document.fold", "document.label", "features").toArrow())
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in batch.column("id").to_pylist():
-                weights, bias = fit(examples, prior, k)
-                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([weights.tolist()]), pa.array([bias])], names=["fold", "weights", "bias"])
-
-    fits = spark.range(0, FOLDS, 1, FOLDS).mapInArrow(train, "fold long, weights array<double>, bias double").toArrow().sort_by("fold")
-    weights, bias = np.array(fits["weights"].to_pylist()), fits["bias"].to_numpy()
-    unseen = np.stack([examples.scores(w, b) for w, b in zip(weights, bias)], 1)[np.arange(len(examples.fold)), examples.fold]
-    judged = examples.toxic | examples.clean
-    slope, offset = calibrate(unseen[judged], examples.toxic[judged], prior)
-    out = np.zeros(1 << WORD_BITS, np.float32)
-    out[examples.words] = slope * weights.mean(0)
-    return out, float(slope * bias.mean() + offset)
+    judged = (F.pmod(F.xxhash64("doc_id", F.lit("judged")), F.lit(JUDGED)) == 0) & F.lit(n[1] >= JUDGED * FEWEST_TEXTS)
+    role = F.when(F.col("toxic") == 0, JUDGED_CLEAN).when(judged, JUDGED_TOXIC).otherwise(TEACHES)
+    # at most LABELLED_SAMPLE rows of each kind
+    chosen = known.where(_sampled(1, n[1]) | _sampled(0, n.get(0, 0)) & judged).select("doc_id", role.alias("role"))
+    texts = documents.where(~held_out(PARTS, HELD_OUT)).select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+
+    toxic = staged(annotate(texts.where(F.col("role") == TEACHES), _word_lists(None), "held array<long>", ["doc_id"]), "toxic")
+    n_toxic = toxic.count()
+    held = toxic.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= FEWEST_TEXTS).toArrow()
+    if not n_toxic:
+        return nothing
+    word = held["word"].to_numpy().view(np.uint64)
+    order = np.argsort(word)
+    word, share = word[order], held["n"].to_numpy()[order] / n_toxic
+    everywhere, n_texts = texts_with(texts, word)
+    found, expected = share * n_toxic, everywhere / n_texts * n_toxic
+    telling = (found > expected) & (found * np.log(found / np.maximum(expected, 1e-9)) - found + expected > TELLING)
+    word, share = word[telling], share[telling]
+
+    sets = staged(annotate(texts, _word_lists(word), "features array<long>", ["role"]).groupBy("features").agg(
+        F.count("*").alias("n"), *(F.count_if(F.col("document.role") == k).alias(name) for k, name in (
+            (TEACHES, "teaches"), (JUDGED_TOXIC, "judged_toxic"), (JUDGED_CLEAN, "judged_clean")))), "word_sets")
+    start = np.append(np.zeros(len(word)), np.log(prior / (1 - prior)))
+    weights = descend(lambda w: risk_of(sets, w, np.append(share, 1), prior, n_toxic, n_texts), start)
+
+    seen = sets.where("judged_toxic + judged_clean > 0").toArrow()
+    score = np.array([weights[np.array(f, np.int64)].sum() + weights[-1] for f in seen["features"].to_pylist()])
+    counts = [seen[c].to_numpy() for c in ("judged_toxic", "judged_clean")]
+    labels_seen = np.concatenate([np.repeat(score, c) for c in counts]), np.repeat([True, False], [int(c.sum()) for c in counts])
+    if counts[0].sum() and counts[1].sum():
+        slope, offset = calibrate(*labels_seen, prior)
+        weights = slope * weights
+        weights[-1] += offset
+    return word, weights
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -178,20 +248,15 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str] | No
     0.7 or more). The score depends on the text's distinct words alone; a null
     or empty text gets that of a text without known words.
     """
-    weights, bias = learn(documents, labels)
-
-    def make() -> Callable[[pa.Array], list[pa.Array]]:
-        def score(texts: pa.Array) -> list[pa.Array]:
-            hashes, _, bounds = words.word_hashes(*words.text_bytes(texts), words.LETTERS_DIGITS)
-            word = (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-            known = np.flatnonzero(weights[word])
-            pairs = np.unique(words.row_of(known, bounds) << WORD_BITS | word[known])
-            total = np.bincount(pairs >> WORD_BITS, weights[pairs & (1 << WORD_BITS) - 1], len(texts))
-            return [pa.array(_sigmoid(total + bias))]
+    word, weights = learn(documents, labels)
 
-        return score
+    def score(texts: pa.Array) -> list[pa.Array]:
+        hashes, _, bounds = words.word_hashes(*words.text_bytes(texts), words.LETTERS_DIGITS)
+        place, there = _among(word, hashes)
+        pairs = np.unique(words.row_of(np.flatnonzero(there), bounds) * len(weights) + place)
+        return [pa.array(_sigmoid(np.bincount(pairs // len(weights), weights[pairs % len(weights)], len(texts)) + weights[-1]))]
 
-    return annotate(documents, make, "score double", keep).withColumn("toxic", F.col("score") >= TOXIC_FROM)
+    return annotate(documents, lambda: score, "score double", keep).withColumn("toxic", F.col("score") >= TOXIC_FROM)
 
 
 def score_toxicity_job(spark: SparkSession, base: str) -> DataFrame:

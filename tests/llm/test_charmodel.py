@@ -77,6 +77,13 @@ def test_texts_in_an_unknown_language_are_rejected(spark, medium, named):
     assert found[~found["unknown"]]["rejected"].mean() < 0.005
 
 
+def test_languages_of_held_out_documents_teach_nothing(spark, small):
+    documents = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text", "lang")
+    other = documents.withColumn("lang", F.when(language.held_out(), F.lit("xx")).otherwise(F.col("lang")))
+    before, after = (sorted(language.identify_languages(d, ["doc_id"]).collect()) for d in (documents, other))
+    assert before == after
+
+
 def test_languages_of_odd_rows(spark):
     rows = [(1, "the cat sat on the mat and the dog", "en", "x"), (2, "der hund und die katze sitzen", "de", None), (None, None, None, None),
             (4, "", "en", None), (5, "12 34 !!", "de", None), (7, "the dog", None, None), (7, "the dog", None, None), (8, "die katze " * 5000, None, None)]
