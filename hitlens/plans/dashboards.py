@@ -119,11 +119,11 @@ CLEAN_WIDTHS = {
 
 
 def clean_text(c, width: int):
-    """Strip white space, turn placeholders and '' into NULL, cut to width.
+    """Strip white space, cut to width, then turn placeholders and '' into NULL.
 
     A cut may end in white space; that goes too, so cleaning twice changes nothing.
     """
-    return strip(fit(null_if_placeholder(strip(c), PLACEHOLDERS, empty=True), width))
+    return null_if_placeholder(strip(fit(strip(c), width)), PLACEHOLDERS, empty=True)
 
 
 def clean_hits(hits: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hitlens.operators.hits import assign_visits
 from hitlens.operators.report import ReportSpec, run_report
+from hitlens.session import scratch_path, shared
 from hitlens.sources.reports import landed_page_traffic
 from hitlens.sources.sinks import replace_days
 from hitlens.sources.tables import read_hits, read_table
@@ -33,14 +34,18 @@ def load_landed_page_traffic(spark: SparkSession, pages: DataFrame, path: str) -
     Rows whose date text is invalid cannot be placed in a day and are
     returned instead of written.
     """
-    rows = landed_page_traffic(pages)
+    rows = shared(landed_page_traffic(pages))
     days = [r[0] for r in rows.where(F.col("date").isNotNull()).select("date").distinct().collect()]
     replace_days(spark, rows.where(F.col("date").isNotNull()), path, days)
     return rows.where(F.col("date").isNull())
 
 
-def landed_report_load_job(spark: SparkSession, base: str) -> DataFrame:
-    return landed_page_traffic(read_table(spark, base, "report_pages"))
+def landed_report_load_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Load the landed pages into the table at `path`, or a new one under the checkpoint folder; returns what was read."""
+    path = path or scratch_path(spark, "landed-page-traffic")
+    pages = read_table(spark, base, "report_pages")
+    undated = load_landed_page_traffic(spark, pages, path)
+    return spark.read.schema(undated.schema).parquet(path).select(*undated.columns).unionByName(undated)
 
 
 def landed_vs_computed_pages(pages: DataFrame, hits: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from hitlens.operators.paging import ordered_page
 from hitlens.plans import approx, carts, commerce, dashboards, engagement, marketing, users
 from hitlens.plans.acquisition import sampled_acquisition_report, traffic_acquisition
 from hitlens.sources.tables import SCHEMAS, read_hits, read_table
+from tests.rows import hits
 
 
 def test_approximate_counts_within_bounds(spark, medium):
@@ -135,3 +136,9 @@ def test_orders_by_ids_with_repeats_and_unknown_ids(spark, medium):
     ids = spark.createDataFrame([(i,) for i in some + some + [-5]], "id long")
     got = commerce.orders_by_ids(orders, ids)
     assert sorted(r.id for r in got.collect()) == sorted(some)
+
+
+def test_cleaning_hits_twice_changes_nothing(spark):
+    """A made-up placeholder far before other text becomes a placeholder only by the cut."""
+    made = hits(spark, {"ts": "03-01 10:00", "source": "(not set)" + " " * 85 + "x", "medium": "\u3000cpc "})
+    assert [(r.source, r.medium) for r in dashboards.clean_hits(made).collect()] == [(None, "cpc")]
