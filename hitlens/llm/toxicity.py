@@ -33,6 +33,7 @@ FEWEST_TEXTS = 3
 """A word has a weight only if so many toxic texts hold it."""
 TELLING = 6.0
 """And if chance would give it to so many toxic texts less often than once in e**6 words."""
+COUNTED_TOGETHER = 1024
 STEPS = 40
 SHRINK = 1e-3
 LEAST_RISK = 0.01
@@ -80,19 +81,26 @@ def _word_lists(known: np.ndarray | None) -> Callable[[], Callable[[pa.Array], l
 
 
 def texts_with(documents: DataFrame, known: np.ndarray) -> tuple[np.ndarray, int]:
-    """How many of all texts hold each known word, and how many texts there are."""
+    """How many of all texts hold each known word, and how many texts there are.
+
+    Tasks hand on their counts in runs of COUNTED_TOGETHER words, which are added up apart.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(known) + 1, np.int64)
         for batch in words.blocks(batches):
             total[:-1] += np.bincount(_among(known, _distinct_words(batch.column("text"))[0])[0], minlength=len(known))
             total[-1] += batch.num_rows
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["word", "n"])
+        starts = range(0, len(total), COUNTED_TOGETHER)
+        yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int64()), pa.array([total[k : k + COUNTED_TOGETHER] for k in starts])], names=["start", "n"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        sums = np.sum([np.array(n) for n in parts["n"].to_pylist()], axis=0)
+        return pa.table({"start": parts["start"][:1], "n": pa.array([sums], pa.list_(pa.int64()))})
 
-    found = documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(len(known) + 1, np.int64)
-    total[found["word"].to_numpy()] = found["n"].to_numpy()
+    schema = "start long, n array<long>"
+    found = documents.select("text").mapInArrow(count, schema).groupBy("start").applyInArrow(add, schema).toArrow().sort_by("start")
+    total = np.concatenate([np.array(n) for n in found["n"].to_pylist()])
     return total[:-1], int(total[-1])
 
 
