@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlens.functions.text import PLACEHOLDERS, fit, null_if_placeholder, strip, utc_date
+from hitlens.functions.text import fit, null_if_placeholder, strip, utc_date
 from hitlens.operators.hits import VISITS_SQL, assign_visits, dedupe_hits
 from hitlens.sources.tables import read_hits
 
@@ -119,11 +119,12 @@ CLEAN_WIDTHS = {
 
 
 def clean_text(c, width: int):
-    """Strip white space, cut to width, then turn placeholders and '' into NULL.
+    """Strip white space, cut to width, and turn placeholders and '' into NULL.
 
-    A cut may end in white space; that goes too, so cleaning twice changes nothing.
+    A cut may end in white space, which goes too, or leave a placeholder, so
+    cleaning twice changes nothing.
     """
-    return null_if_placeholder(strip(fit(strip(c), width)), PLACEHOLDERS, empty=True)
+    return null_if_placeholder(strip(fit(null_if_placeholder(strip(c)), width)))
 
 
 def clean_hits(hits: DataFrame) -> DataFrame:
