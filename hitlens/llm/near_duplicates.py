@@ -173,10 +173,13 @@ def link_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, k
     linked, empty ones too. A document with null text is a class of its own,
     and a class without any doc_id has a null class_id.
     """
-    rows = documents.withColumn("_text_key", F.unhex(F.md5("text")))
+    own_key = "_text_key"
+    while own_key in documents.columns:
+        own_key += "_"
+    rows = documents.withColumn(own_key, F.unhex(F.md5("text")))
     kept = keep or documents.columns
-    signed = staged(annotate(rows, prefixes(prefix_length(similarity)), "keys array<long>", [*kept, "_text_key"]).select(
-        F.struct(*(F.col(f"document.`{c}`") for c in kept)).alias("document"), F.col("document._text_key").alias("text_key"),
+    signed = staged(annotate(rows, prefixes(prefix_length(similarity)), "keys array<long>", [*kept, own_key]).select(
+        F.struct(*(F.col(f"document.`{c}`") for c in kept)).alias("document"), F.col(f"document.{own_key}").alias("text_key"),
         "keys", F.monotonically_increasing_id().alias("row")), "signatures")
     texts = staged(signed.where("text_key is not null").groupBy("text_key").agg(
         F.min("row").alias("id"), F.min("document.doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("keys").alias("keys")), "texts")

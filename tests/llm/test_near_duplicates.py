@@ -76,3 +76,9 @@ def test_components_of_long_chains_and_stars(spark):
 def test_prefixes_are_as_long_as_the_recall_allows():
     length = nd.prefix_length()
     assert 1 - (1 - 0.8**length) ** nd.TREES >= nd.RECALL > 1 - (1 - 0.8 ** (length + 1)) ** nd.TREES
+
+
+def test_a_column_named_like_the_key_of_texts(spark):
+    documents = spark.createDataFrame([(1, "one two", "a"), (2, "one two", "b")], "doc_id long, text string, _text_key string")
+    found = nd.link_near_duplicates(documents).select("document.*", "class_id").collect()
+    assert sorted(tuple(r) for r in found) == [(1, "one two", "a", 1), (2, "one two", "b", 1)]
