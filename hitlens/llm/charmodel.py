@@ -1,9 +1,11 @@
 """Kneser-Ney character language models, one per language, in sorted hash arrays.
 
 Spark counts every run of four characters of the whole corpus and estimates
-the models with groupings and windows. The finished models are arrays sorted
-by hash, looked up with binary search. Characters are predicted within words,
-so each distinct word of a task is scored once.
+the models with groupings and windows. The finished models keep every run, in
+arrays sorted by hash and looked up with binary search. Most characters are
+predicted within words, so each distinct word of a task is scored once. A model
+may also see across words: then the first two characters of a word are predicted
+from the last two of the word before it.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +22,6 @@ from hitlens.llm import words
 from hitlens.llm.staging import staged
 
 ORDER = 4
-TABLE_BITS = 22
-"""A model keeps at most 2**22 runs, one per hash bucket, the most frequent first: its size has a
-bound at any size of corpus. A run that loses its bucket is scored by its shorter runs."""
 UNSEEN = 2.0**-16
 """Probability of a character that no text held, before smoothing."""
 SPACE = 32
@@ -67,6 +67,43 @@ def _runs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, (codes != SPACE) | (before[0] != space)
 
 
+def _seams(codes: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first two and the last two characters of each word, 32 bits each, and which characters come third or later.
+
+    The space that closes a word of one character is its second; a space stands before its only one.
+    """
+    first = np.flatnonzero(np.diff(word, prepend=-1))
+    last = np.append(first[1:], len(codes)) - 2
+    c = codes.astype(np.uint64)
+    head = c[first] << np.uint64(16) | c[first + 1]
+    tail = np.where(last > first, c[last - 1], np.uint64(SPACE)) << np.uint64(16) | c[last]
+    later = np.ones(len(codes), bool)
+    later[first] = later[first + 1] = False
+    return head << np.uint64(32) | tail, later
+
+
+def _joints(seams: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """The last two characters before each word and its first two; `opens` marks words that begin a text."""
+    before = np.concatenate([seams[:1], seams[:-1]]) & np.uint64(0xFFFFFFFF)
+    before[opens] = SPACE << 16 | SPACE
+    return before << np.uint64(32) | seams >> np.uint64(32)
+
+
+def _joint_runs(joints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that predict the first and the second character of a word from the word before it."""
+    space, low = np.uint64(SPACE), np.uint64(0xFFFF)
+    before, head = joints >> np.uint64(32), joints & np.uint64(0xFFFFFFFF)
+    first = head >> np.uint64(16)
+    return before << np.uint64(32) | space << np.uint64(16) | first, (before & low) << np.uint64(48) | space << np.uint64(32) | head
+
+
+def _opens(word_bounds: np.ndarray) -> np.ndarray:
+    """Marks the first word of every row."""
+    marks = np.zeros(word_bounds[-1], bool)
+    marks[word_bounds[:-1][np.diff(word_bounds) > 0]] = True
+    return marks
+
+
 def _ends(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> np.ndarray:
     stops = np.append(np.flatnonzero(words.SPACED[data] == 0), len(data))
     return np.minimum(stops[np.searchsorted(stops, starts)], bounds[words.row_of(starts, bounds) + 1])
@@ -77,10 +114,10 @@ def _summed(runs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return distinct, np.bincount(back, np.concatenate(counts)).astype(np.int64)
 
 
-def count_runs(documents: DataFrame, fold: Callable[[], np.ndarray]) -> DataFrame:
+def count_runs(documents: DataFrame, fold: Callable[[], np.ndarray], across: bool = False) -> DataFrame:
     """How often each run of four characters occurs in each language: lang, run, n.
 
-    `documents` has text and lang. Null text has no runs.
+    `documents` has text and lang. Null text has no runs. `across` lets runs begin in the word before.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,17 +132,24 @@ def count_runs(documents: DataFrame, fold: Callable[[], np.ndarray]) -> DataFram
             data, bounds = words.text_bytes(batch.column("text"))
             hashes, starts, word_bounds = words.word_hashes(data, bounds, words.SPACED)
             lang = batch.column("lang").dictionary_encode()
+            opens = _opens(word_bounds)
             of_word = np.repeat(lang.indices.to_numpy(zero_copy_only=False), np.diff(word_bounds))
             for k, name in enumerate(lang.dictionary.to_pylist()):
                 own = np.flatnonzero(of_word == k)
                 if not len(own):
                     continue
-                _, first, times = np.unique(hashes[own], return_index=True, return_counts=True)
+                _, first, back, times = np.unique(hashes[own], return_index=True, return_inverse=True, return_counts=True)
                 at = starts[own[first]]
                 codes, word = _codes(data, at, _ends(data, bounds, at), table)
                 runs, scored = _runs(codes)
+                joint_runs, joint_times = (), ()
+                if across:
+                    seams, later = _seams(codes, word)
+                    scored &= later
+                    joints, n = np.unique(_joints(seams[back], opens[own]), return_counts=True)
+                    joint_runs, joint_times = _joint_runs(joints), (n, n)
                 kept = found.setdefault(name, ([], []))
-                runs, counts = _summed([runs[scored]], [times[word[scored]]])
+                runs, counts = _summed([runs[scored], *joint_runs], [times[word[scored]], *joint_times])
                 kept[0].append(runs)
                 kept[1].append(counts)
                 if sum(map(len, kept[0])) > COUNTED_AT_ONCE:
@@ -146,77 +190,79 @@ def _estimates(level: DataFrame, order: int, modified: bool) -> DataFrame:
 
 
 class CharModel:
-    """Scores text under every language's model at once."""
+    """Scores text under every language's model at once.
 
-    def __init__(self, langs: list[str], hashes: np.ndarray, alpha: np.ndarray, gamma: np.ndarray):
-        self.langs, self.hashes, self.alpha, self.gamma = langs, hashes, alpha, gamma
+    `hashes` are those of all distinct runs in order. The entries of run k, one
+    for each language that has it, are those from first[k] to first[k + 1].
+    """
+
+    def __init__(self, langs: list[str], hashes: np.ndarray, first: np.ndarray, lang: np.ndarray, alpha: np.ndarray, gamma: np.ndarray, across: bool = False):
+        self.langs, self.hashes, self.first, self.lang, self.alpha, self.gamma, self.across = langs, hashes, first, lang, alpha, gamma, across
 
     @staticmethod
-    def _hash(length: int, runs: np.ndarray) -> np.ndarray:
+    def hash_runs(length: int, runs: np.ndarray) -> np.ndarray:
         return words.mix(runs ^ np.uint64(length * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
 
-    def _places(self, length: int, runs: np.ndarray) -> np.ndarray:
-        """Places in the arrays; the last entry stands for runs that the model lacks."""
-        hashes = self._hash(length, runs)
-        if not len(self.hashes):
-            return np.zeros(len(runs), np.int64)
-        places = np.searchsorted(self.hashes, hashes)
-        places[self.hashes[np.minimum(places, len(self.hashes) - 1)] != hashes] = len(self.hashes)
-        return places
+    def _values(self, values: np.ndarray, absent: float, length: int, runs: np.ndarray) -> np.ndarray:
+        """The value of each run in each language, or `absent`."""
+        table = np.full((len(runs), len(self.langs)), absent, np.float32)
+        hashes = self.hash_runs(length, runs)
+        place = np.searchsorted(self.hashes, hashes)
+        row = np.flatnonzero(place < len(self.hashes))
+        row = row[self.hashes[place[row]] == hashes[row]]
+        start, size = self.first[place[row]], np.diff(self.first)[place[row]]
+        entry = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+        table[np.repeat(row, size), self.lang[entry]] = values[entry]
+        return table
 
     def run_bits(self, runs: np.ndarray) -> np.ndarray:
         """Bits that the last character of each run costs behind the others, in each language."""
         p = np.full((len(runs), len(self.langs)), UNSEEN, np.float32)
         for length in range(1, ORDER + 1):
             run = runs & np.uint64((1 << 16 * length) - 1)
-            p = self.alpha[self._places(length, run)] + self.gamma[self._places(length - 1, run >> np.uint64(16))] * p
+            p = self._values(self.alpha, 0, length, run) + self._values(self.gamma, 1, length - 1, run >> np.uint64(16)) * p
         return -np.log2(np.maximum(p, 1e-12))
 
 
-def train(documents: DataFrame, fold: Callable[[], np.ndarray], modified: bool) -> CharModel:
+def train(documents: DataFrame, fold: Callable[[], np.ndarray], modified: bool, across: bool = False) -> CharModel:
     """Estimate one interpolated Kneser-Ney model per language from every text of `documents`.
 
     `modified` uses three discounts, for runs seen once, twice and more often,
     instead of one. Shorter runs count by how many different characters stand
-    before them. No text at all gives a model without languages.
+    before them. `across` predicts the beginnings of words from the words before
+    them. Every run is kept, so a model grows with the distinct runs of its
+    texts. No text at all gives a model without languages.
     """
-    level = staged(count_runs(documents, fold), "runs")
+    level = staged(count_runs(documents, fold, across), "runs")
     parts = None
     for order in range(ORDER, 0, -1):
         found = _estimates(level, order, modified)
         parts = found if parts is None else parts.unionByName(found)
         keep = (1 << 16 * (order - 1)) - 1
         level = level.groupBy("lang", F.col("run").bitwiseAND(F.lit(keep)).alias("run")).agg(F.count("*").alias("n"))
-    entries = parts.groupBy("length", "run").agg(
-        F.sum("n").alias("n"),
-        F.collect_list(F.struct("lang", "alpha", "gamma")).alias("values"))
-    bucket = F.xxhash64("length", "run").bitwiseAND(F.lit((1 << TABLE_BITS) - 1))
-    kept = entries.groupBy(bucket.alias("bucket")).agg(F.max_by(F.struct("length", "run", "values"), F.struct("n", "length", "run")).alias("e"))
-    found = kept.select("e.length", "e.run", F.explode("e.values").alias("v")).select("length", "run", "v.*").toArrow()
-    langs, column = np.unique(np.array(found["lang"].to_pylist(), dtype=object).astype(str), return_inverse=True)
+    found = parts.groupBy("lang", "length", "run").agg(
+        F.coalesce(F.max("alpha"), F.lit(0)).cast("float").alias("alpha"), F.coalesce(F.max("gamma"), F.lit(1)).cast("float").alias("gamma")).toArrow()
+    langs = sorted(found["lang"].unique().to_pylist())
+    lang = pc.index_in(found["lang"], pa.array(langs, pa.string())).to_numpy()
     runs, lengths = found["run"].to_numpy().view(np.uint64), found["length"].to_numpy()
     hashes = np.zeros(len(runs), np.uint64)
     for length in range(ORDER + 1):
-        hashes[lengths == length] = CharModel._hash(length, runs[lengths == length])
-    distinct, place = np.unique(hashes, return_inverse=True)
-    alpha = np.zeros((len(distinct) + 1, len(langs)), np.float32)
-    gamma = np.ones((len(distinct) + 1, len(langs)), np.float32)
-    for table, name in ((alpha, "alpha"), (gamma, "gamma")):
-        value = found[name].to_numpy()
-        there = ~np.isnan(value)
-        table[place[there], column[there]] = value[there]
-    return CharModel([str(x) for x in langs], distinct, alpha, gamma)
+        hashes[lengths == length] = CharModel.hash_runs(length, runs[lengths == length])
+    order = np.argsort(hashes)
+    distinct, first = np.unique(hashes[order], return_index=True)
+    alpha, gamma = (found[name].to_numpy()[order] for name in ("alpha", "gamma"))
+    return CharModel(langs, distinct, np.append(first, len(runs)), lang[order].astype(np.int32), alpha, gamma, across)
 
 
 class _Remembered:
     """Rows of numbers under sorted keys, forgotten when there are too many."""
 
-    def __init__(self, width: int, most: int):
-        self._width, self._most = width, most
+    def __init__(self, width: int, most: int, kind: type = np.float32):
+        self._width, self._most, self._kind = width, most, kind
         self.forget()
 
     def forget(self) -> None:
-        self.keys, self.rows = np.zeros(0, np.uint64), np.zeros((0, self._width), np.float32)
+        self.keys, self.rows = np.zeros(0, np.uint64), np.zeros((0, self._width), self._kind)
 
     def missing(self, keys: np.ndarray) -> np.ndarray:
         """Marks the keys that are not there yet; `keys` are distinct."""
@@ -235,12 +281,10 @@ class TextScores:
     def __init__(self, model: CharModel, fold: np.ndarray):
         self._model, self._fold = model, fold
         self._words = _Remembered(len(model.langs) + 1, REMEMBERED_WORDS)
+        self._seams = _Remembered(1, REMEMBERED_WORDS, np.uint64)
         self._runs = _Remembered(len(model.langs), REMEMBERED_WORDS)
 
-    def _word_bits(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        codes, word = _codes(data, starts, ends, self._fold)
-        runs, scored = _runs(codes)
-        runs, word = runs[scored], word[scored]
+    def _run_bits(self, runs: np.ndarray) -> np.ndarray:
         places = np.searchsorted(self._runs.keys, runs)
         known = places < len(self._runs.keys)
         known[known] = self._runs.keys[places[known]] == runs[known]
@@ -251,19 +295,35 @@ class TextScores:
                 new = np.unique(runs)
             self._runs.add(new, self._model.run_bits(new))
             places = np.searchsorted(self._runs.keys, runs)
-        bits = self._runs.rows[places]
+        return self._runs.rows[places]
+
+    def _learn_words(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        codes, word = _codes(data, starts, ends, self._fold)
+        runs, scored = _runs(codes)
+        size = np.bincount(word[scored], minlength=len(starts))
+        if self._model.across:
+            seams, later = _seams(codes, word)
+            self._seams.add(keys, seams[:, None])
+            scored &= later
+        word, bits = word[scored], self._run_bits(runs[scored])
         columns = [np.bincount(word, bits[:, k], len(starts)) for k in range(bits.shape[1])]
-        return np.stack([*columns, np.bincount(word, minlength=len(starts))], 1)
+        self._words.add(keys, np.stack([*columns, size], 1))
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bits per language of each row, and the characters predicted in it."""
         hashes, starts, word_bounds = words.word_hashes(data, bounds, words.SPACED)
         distinct, first, back = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self._words.keys) + len(distinct) > REMEMBERED_WORDS:
+            self._seams.forget()
         new = self._words.missing(distinct)
         if new.any():
             at = starts[first[new]]
-            self._words.add(distinct[new], self._word_bits(data, at, _ends(data, bounds, at)))
-        scores = self._words.rows[np.searchsorted(self._words.keys, distinct)][back]
+            self._learn_words(distinct[new], data, at, _ends(data, bounds, at))
+        places = np.searchsorted(self._words.keys, distinct)
+        scores = self._words.rows[places][back]
+        if self._model.across and len(hashes):
+            joints, back = np.unique(_joints(self._seams.rows[places, 0][back], _opens(word_bounds)), return_inverse=True)
+            scores[:, :-1] += sum(map(self._run_bits, _joint_runs(joints)))[back]
         rows = np.repeat(np.arange(len(bounds) - 1), np.diff(word_bounds))
         sums = np.stack([np.bincount(rows, scores[:, k], len(bounds) - 1) for k in range(scores.shape[1])], 1)
         return sums[:, :-1], sums[:, -1]

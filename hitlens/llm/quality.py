@@ -99,7 +99,7 @@ def score_quality(documents: DataFrame) -> DataFrame:
     words and fails the base rules.
     """
     texts = documents.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    model = charmodel.train(fluent_texts(texts), charmodel.every_character, modified=True)
+    model = charmodel.train(fluent_texts(texts), charmodel.every_character, modified=True, across=True)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = charmodel.TextScores(model, charmodel.every_character())

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +130,52 @@ def test_text_unlike_its_language_is_not_kept(spark, medium):
     good, poor = ([kept[d] for d in kept if labels.get(d) == quality] for quality in (1, 0))
     assert sum(good) > 0.97 * len(good)
     assert len(poor) > 20 and sum(poor) < 0.1 * len(poor)
+
+
+def padded(words):
+    """Each word's characters behind the three before them; the first two follow the last two of the word before."""
+    before = "  "
+    for word in words:
+        text = before + " " + word + " "
+        yield from (text[i - 3 : i + 1] for i in range(3, 5))
+        inner = "   " + word + " "
+        yield from (inner[i - 3 : i + 1] for i in range(5, len(inner)))
+        before = (" " + word)[-2:]
+
+
+def test_runs_across_words_equal_a_plain_count(spark):
+    texts = [("en", "the cat sat on a mat the cat sat"), ("en", "a"), ("de", "the é 😀x"), ("en", None), ("en", "  \n the cat ")]
+    found = charmodel.count_runs(spark.createDataFrame(texts, "lang string, text string"), charmodel.every_character, across=True).collect()
+    code = charmodel.every_character()
+    expected = Counter((lang, sum(int(code[ord(c)]) << 16 * (3 - i) for i, c in enumerate(run))) for lang, text in texts for run in padded((text or "").split()))
+    assert {(r["lang"], r["run"] % 2**64): r["n"] for r in found} == expected
+
+
+def test_text_scores_add_up_the_runs(spark):
+    texts = ["the cat sat on a mat", "a cat and a hat", "x"]
+    documents = spark.createDataFrame([(t, lang) for t in texts for lang in ("en", "de")][:5], "text string, lang string")
+    model = charmodel.train(documents, charmodel.every_character, modified=True, across=True)
+    scores = charmodel.TextScores(model, charmodel.every_character())
+    for _ in range(2):
+        bits, size = scores(*charmodel.words.text_bytes(pa.array(["mat the cat", None, "x", "new words"])))
+        for k, text in enumerate(["mat the cat", "", "x", "new words"]):
+            runs = np.array([sum(ord(c) << 16 * (3 - i) for i, c in enumerate(run)) for run in padded(text.split())], np.uint64)
+            assert bits[k] == pytest.approx(model.run_bits(runs).sum(0), abs=1e-3) and size[k] == len(runs)
+
+
+def test_shuffled_prose_scores_worse(spark):
+    english = "the old man and the sea were as one in the eyes of a boy who had come to see him off at the end of the day"
+    documents = spark.createDataFrame([(english, "en")] * 5, "text string, lang string")
+    model = charmodel.train(documents, charmodel.every_character, modified=True, across=True)
+    mixed = english.split()
+    random.Random(3).shuffle(mixed)
+    bits, _ = charmodel.TextScores(model, charmodel.every_character())(*charmodel.words.text_bytes(pa.array([english, " ".join(mixed)])))
+    assert bits[1, 0] > 1.1 * bits[0, 0]
+
+
+def test_a_model_keeps_every_run(spark):
+    texts = spark.range(60_000).select(F.lit("xx").alias("lang"), F.concat_ws(" ", *(F.substring(F.md5(F.concat("id", F.lit(k)).cast("string")), 1, 16) for k in range(2))).alias("text"))
+    runs = charmodel.count_runs(texts, charmodel.every_character)
+    model = charmodel.train(texts, charmodel.every_character, modified=True)
+    found = runs.select("run").toArrow()["run"].to_numpy().view(np.uint64)
+    assert np.isin(charmodel.CharModel.hash_runs(4, found), model.hashes).all()
