@@ -1,8 +1,10 @@
 """N-gram Jaccard join: which documents share nearly all runs of five words.
 
 MinHash banding proposes candidates: texts meet when all minimum hashes of one
-of their bands (called trees below) are equal. Candidates are then
-compared exactly, many at once, so that pairs are counted but never written
+of their bands (called trees below) are equal. Where that links many texts, such
+as pages of one template, texts that met are first compared by all their minimum
+hashes, and only those that may be similar enough stay together. Candidates are
+then compared exactly, many at once, so that pairs are counted but never written
 out. Equal texts are joined first and stand for one another.
 """
 
@@ -12,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlens.llm import words
@@ -29,6 +31,10 @@ RECALL = 0.999
 TILE_TEXTS, TILE_BYTES = 512, 4 << 20
 """Texts compared at once: so many, or so many bytes."""
 DENSE_CELLS = 4 << 20
+TILE_SKETCHES = 1 << 15
+"""Minimum hashes of so many texts are compared at once."""
+SPREADS = 5
+"""Texts part when they share fewer minimum hashes than similar ones do, by so many standard deviations."""
 
 
 def prefix_length(similarity: float = SIMILARITY, trees: int = TREES, recall: float = RECALL) -> int:
@@ -59,8 +65,11 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found[first], rows[first]
 
 
-def prefixes(length: int, trees: int = TREES) -> Callable[[], Callable[[pa.Array], list[pa.Array]]]:
-    """A key for each tree: the hash of the first `length` minimum hashes of its signature; none without words."""
+def prefixes(length: int, trees: int = TREES, sketch: bool = False) -> Callable[[], Callable[[pa.Array], list[pa.Array]]]:
+    """A key for each tree: the hash of the first `length` minimum hashes of its signature; none without words.
+
+    `sketch` adds the last byte of each of these minimum hashes.
+    """
     rng = np.random.default_rng(8)
     factors = rng.integers(1, 1 << 31, (trees, length), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     masks = rng.integers(0, 1 << 32, (trees, length), dtype=np.uint32)
@@ -69,6 +78,7 @@ def prefixes(length: int, trees: int = TREES) -> Callable[[], Callable[[pa.Array
         found, rows = shingles(texts)
         filled, starts = np.unique(rows, return_index=True)
         keys = np.zeros((len(filled), trees), np.uint64)
+        low = np.zeros((len(texts), trees, length), np.uint8)
         if len(filled):
             runs = (found >> np.uint64(32)).astype(np.uint32)
             work = np.empty_like(runs)
@@ -77,9 +87,12 @@ def prefixes(length: int, trees: int = TREES) -> Callable[[], Callable[[pa.Array
                 for k in range(length):
                     np.bitwise_xor(runs, masks[tree, k], out=work)
                     np.multiply(work, factors[tree, k], out=work)
-                    keys[:, tree] = words.mix(keys[:, tree] * np.uint64(31) + np.minimum.reduceat(work, starts))
+                    least = np.minimum.reduceat(work, starts)
+                    keys[:, tree] = words.mix(keys[:, tree] * np.uint64(31) + least)
+                    low[filled, tree, k] = least & 0xFF
         ends = np.searchsorted(filled, np.arange(len(texts) + 1)) * trees
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel().view(np.int64)))]
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel().view(np.int64)))
+        return [lists, pa.array([x.tobytes() for x in low], pa.binary())] if sketch else [lists]
 
     return lambda: compute
 
@@ -131,9 +144,44 @@ def compare(texts: pa.Array, ids: np.ndarray, copies: np.ndarray, left: np.ndarr
         least = after
 
 
-def _verify(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Compare the texts of each run of rows with equal keys; rows come sorted by key."""
-    names = ["component", "low", "high"]
+def close_groups(sketches: np.ndarray, ids: np.ndarray, share: float) -> np.ndarray:
+    """The least id that each text reaches through texts that share so many of their minimum hashes.
+
+    A text that is reached is not compared again with those found before, so a group of near copies costs few comparisons.
+    """
+    need, least = share * sketches.shape[1], ids.copy()
+    rest, places = sketches, np.arange(len(ids))
+    while len(rest):
+        group, waiting = [places[:1]], [rest[:1]]
+        rest, places = rest[1:], places[1:]
+        while waiting and len(rest):
+            one = waiting.pop()
+            if len(one) > 1:
+                waiting.append(one[1:])
+            near = np.count_nonzero(rest == one[0], axis=1) >= need
+            if near.any():
+                group.append(places[near])
+                waiting.append(rest[near])
+                rest, places = rest[~near], places[~near]
+        members = np.concatenate(group)
+        least[members] = ids[members].min()
+    return least
+
+
+def _sift(similarity: float) -> Callable[[pa.Table], pa.RecordBatch]:
+    """Link the texts of one tile or two that may be similar enough."""
+
+    def judged(rows: pa.Table) -> pa.RecordBatch:
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(rows.num_rows, -1)
+        ids = rows["id"].to_numpy()
+        least = close_groups(sketches, ids, similarity - SPREADS * (similarity * (1 - similarity) / sketches.shape[1]) ** 0.5)
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(least)], names=["a", "b"]).filter(pa.array(ids != least))
+
+    return judged
+
+
+def _verify(similarity: float) -> Callable[[pa.Table], pa.RecordBatch]:
+    """Compare the texts of one tile with each other, or those of two tiles."""
 
     def judged(rows: pa.Table) -> pa.RecordBatch:
         side = rows["tile"].to_numpy() == rows["low"].to_numpy()
@@ -144,6 +192,16 @@ def _verify(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         links, least = compare(rows["text"].combine_chunks(), ids, rows["copies"].to_numpy(), left, right, similarity)
         return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(least)], names=["id", "links", "least"])
 
+    return judged
+
+
+def _each_pair_of_tiles(rows: DataFrame, judged: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """Bring every two tiles of a component together, and each tile on its own.
+
+    `rows` has component, the number of its tiles, the row's own tile and what `judged` needs.
+    """
+    names = ["component", "low", "high"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
@@ -160,7 +218,23 @@ def _verify(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         if waiting:
             yield judged(pa.Table.from_batches(waiting))
 
-    return run
+    pairs = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), *(c for c in rows.columns if c != "tiles"))
+    return pairs.repartition(*names).sortWithinPartitions(*names).mapInArrow(run, schema)
+
+
+def _dealt(rows: DataFrame, tiles: Column) -> DataFrame:
+    """Deal the rows of each component to its tiles; `tiles` is how many it needs."""
+    counts = rows.groupBy("component").agg(F.greatest(F.ceil(tiles), F.lit(1)).cast("int").alias("tiles"))
+    return rows.join(counts, "component").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
+
+
+def _parted(crowded: DataFrame, similarity: float) -> DataFrame:
+    """Components of the texts that may be similar enough to another that they met: node, component."""
+    signed = staged(annotate(crowded, prefixes(prefix_length(similarity), sketch=True), "keys array<long>, sketch binary", ["id"]), "sketches")
+    met = signed.select("document.id", "sketch", F.explode("keys").alias("component"))
+    links = _each_pair_of_tiles(_dealt(met, F.count("*") / TILE_SKETCHES), _sift(similarity), "a long, b long")
+    return components(links)
 
 
 def link_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, keep: list[str] | None = None) -> DataFrame:
@@ -191,14 +265,14 @@ def link_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, k
     sizes = texts.join(groups, texts["id"] == groups["node"]).select("text_key", "id", "copies", "component")
     chosen = documents.select("text").withColumn("text_key", F.unhex(F.md5("text"))).join(sizes, "text_key")
     candidates = staged(chosen.groupBy("id", "text_key", "copies", "component").agg(F.first("text").alias("text")), "candidates")
-    tiles = candidates.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum(F.octet_length("text")) / TILE_BYTES)).cast("int").alias("tiles"))
-    tiled = candidates.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
-    pairs = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "component", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "id", "copies", "text")
-    judged = staged(
-        pairs.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
-        .mapInArrow(_verify(similarity), "id long, links long, least long"), "links")
+    needed = F.greatest(F.count("*") / TILE_TEXTS, F.sum("bytes") / TILE_BYTES)
+    dealt = staged(_dealt(candidates.select("id", "component", F.octet_length("text").alias("bytes")), needed), "dealt")
+    crowded = dealt.where("tiles > 1").select("id")
+    parted = _parted(candidates.select("id", "text").join(crowded, "id"), similarity)
+    moved = dealt.where("tiles > 1").select("id", "bytes").join(parted, F.col("id") == F.col("node")).select("id", "component", "bytes")
+    places = dealt.where("tiles = 1").unionByName(_dealt(moved, needed)).drop("bytes")
+    judged = staged(_each_pair_of_tiles(
+        candidates.select("id", "copies", "text").join(places, "id"), _verify(similarity), "id long, links long, least long"), "links")
 
     classes = components(judged.select(F.col("id").alias("a"), F.col("least").alias("b")))
     links = judged.groupBy("id").agg(F.sum("links").alias("links"))

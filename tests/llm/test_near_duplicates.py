@@ -1,6 +1,8 @@
+import random
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from hitlens.llm import near_duplicates as nd
@@ -82,3 +84,40 @@ def test_a_column_named_like_the_key_of_texts(spark):
     documents = spark.createDataFrame([(1, "one two", "a"), (2, "one two", "b")], "doc_id long, text string, _text_key string")
     found = nd.link_near_duplicates(documents).select("document.*", "class_id").collect()
     assert sorted(tuple(r) for r in found) == [(1, "one two", "a", 1), (2, "one two", "b", 1)]
+
+
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    """Pages that share half their runs of words meet now and then, but only near copies are compared exactly."""
+    draw = random.Random(5)
+    shared = " ".join(f"menu{i}" for i in range(64))
+    pages = [shared + " " + " ".join(f"own{draw.randrange(10**6)}" for _ in range(30)) for _ in range(1500)]
+    pages += [p + " more" for p in pages[:20]]
+    compared = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(nd, "TILE_TEXTS", 64)
+    original = nd._verify
+
+    def verify(similarity):
+        judged = original(similarity)
+
+        def count(rows):
+            compared.add(rows.num_rows ** 2)
+            return judged(rows)
+
+        return count
+
+    monkeypatch.setattr(nd, "_verify", verify)
+    found = nd.link_near_duplicates(spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")).select("document.doc_id", "class_id").collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - 1500 if i >= 1500 else i for i in range(1520)}
+    assert 0 < compared.value < 10_000
+
+
+def test_close_groups_equal_all_comparisons():
+    draw = np.random.default_rng(2)
+    heads = draw.integers(0, 256, (12, 40), np.uint8)
+    sketches = heads[draw.integers(0, 12, 300)]
+    changed = draw.random(sketches.shape) < 0.15
+    sketches = np.where(changed, draw.integers(0, 256, sketches.shape, np.uint8), sketches)
+    ids = draw.permutation(300)
+    links = [(ids[a], ids[b]) for a, b in combinations(range(300), 2) if (sketches[a] == sketches[b]).sum() >= 0.75 * 40]
+    expected = classes(ids, links)
+    assert [expected[i] for i in ids] == list(nd.close_groups(sketches, ids, 0.75))
