@@ -73,7 +73,9 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
 
     Both have archive, offset and record. Status is `damaged` if the record at
     an offset differs, `missing` if the replica has none there and `added` if
-    only the replica has one. Equal copies give no rows.
+    only the replica has one. Equal copies give no rows. A null record is a
+    record with a null hash. Of several records at one offset, those that both
+    copies hold are right, and the others are paired in the order of their hashes.
     """
     hashes = [staged(record_hashes(r), "records") for r in (original, replica)]
     levels = max(map(_levels, hashes))
@@ -85,7 +87,12 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
             above = differing.select("archive", F.col("node").alias("parent"))
             a, b = (x.withColumn("parent", F.floor(F.col("node") / FANOUT).cast("long")).join(above, ["archive", "parent"], "left_semi").drop("parent") for x in (a, b))
         differing = a.join(b, ["archive", "node"], "full").where("not hash_a <=> hash_b").select("archive", "node")
-    a, b = (h.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES).cast("long")).join(differing, ["archive", "node"], "left_semi").select("archive", "offset", F.col("hash").alias(name))
-            for h, name in zip(hashes, ("hash", "replica_hash")))
-    status = F.when(F.col("replica_hash").isNull(), "missing").when(F.col("hash").isNull(), "added").otherwise("damaged")
-    return a.join(b, ["archive", "offset"], "full").where("not hash <=> replica_hash").select("archive", "offset", status.alias("status"), "hash", "replica_hash")
+    original_side, replica_side = (
+        h.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES).cast("long")).join(differing, ["archive", "node"], "left_semi").withColumn("side", F.lit(side))
+        for h, side in zip(hashes, (1, -1)))
+    single = original_side.unionByName(replica_side).groupBy("archive", "offset", "hash").agg(F.sum("side").alias("side")).where("side != 0")
+    nth = F.row_number().over(Window.partitionBy("archive", "offset", "side").orderBy("hash"))
+    first, second = F.col("side") == 1, F.col("side") == -1
+    status = F.when(~F.bool_or(second), "missing").when(~F.bool_or(first), "added").otherwise("damaged")
+    return single.withColumn("nth", nth).groupBy("archive", "offset", "nth").agg(
+        status.alias("status"), F.max(F.when(first, F.col("hash"))).alias("hash"), F.max(F.when(second, F.col("hash"))).alias("replica_hash")).drop("nth")

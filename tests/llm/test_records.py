@@ -76,3 +76,17 @@ def test_url_rules_and_aliases(spark):
         ("q.org", "/fr/2/", "org/fr/", "allow"), ("free.com", "/1", None, "block"), ("free.com", "/2", None, "allow"), ("free.com", "/3", None, "allow"),
         ("free.com", "/3", None, "allow"), ("b:", "//c/d", None, "allow")]
     assert url_filters.filter_urls(pages.limit(0), url_filters.rule_table(spark, url_filters.DEFAULT_RULES)).select(F.count("*")).first()[0] == 0
+
+
+def test_audit_of_null_records_and_shared_offsets(spark):
+    schema = "archive string, offset long, record string"
+    original = [("a", 0, None), ("a", 9, "x"), ("a", 9, "y"), ("a", 20, "same"), ("a", 30, None), ("b", 0, "p"), ("b", 0, "q")]
+    replica = [("a", 0, "new"), ("a", 9, "y"), ("a", 9, "x"), ("a", 20, "same"), ("b", 0, "p"), ("b", 0, "z"), ("b", 5, None)]
+    found = fixity.audit(*(spark.createDataFrame(rows, schema) for rows in (original, replica))).collect()
+
+    def digest(text):
+        return text and hashlib.sha256(text.encode()).hexdigest()
+
+    assert {tuple(r) for r in found} == {
+        ("a", 0, "damaged", None, digest("new")), ("a", 30, "missing", None, None),
+        ("b", 0, "damaged", digest("q"), digest("z")), ("b", 5, "added", None, None)}
