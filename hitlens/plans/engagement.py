@@ -25,6 +25,7 @@ CAROUSEL_PREFIXES = (
 )
 
 PURCHASE_COLUMNS = ("product_action", "transaction_id", "product_id", "revenue")
+SLOT_SECONDS = 900
 
 
 def _visit_distinct(*extra: str):
@@ -96,14 +97,32 @@ def site_search_daily(hits: DataFrame) -> DataFrame:
     )
 
 
+def sums_after_clicks(events: DataFrame, visit: list[str], sums: dict[str, str]) -> DataFrame:
+    """Add to each click what follows it in its visit: the sum of each column of `sums`, under its new name.
+
+    `events` has the visit's columns, `at` (a struct that begins with ts) and
+    is_click; an event of the same `at` does not follow. Events are summed within
+    quarter hours, and the totals of later quarter hours are carried into each,
+    so that a long visit's events are not put in order by one task.
+    """
+    slots = events.withColumn("_slot", F.floor(F.unix_seconds("at.ts") / SLOT_SECONDS))
+    later = Window.partitionBy(*visit).orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = slots.groupBy(*visit, "_slot").agg(*(F.sum(c).alias(c) for c in sums))
+    carried = totals.select(*visit, "_slot", *(F.sum(c).over(later).alias(c) for c in sums))
+    slot = Window.partitionBy(*visit, "_slot")
+    before = slot.orderBy(F.col("at").asc_nulls_last(), "is_click").rowsBetween(Window.unboundedPreceding, -1)
+    return slots.unionByName(carried, allowMissingColumns=True).withColumns({
+        name: F.coalesce(F.sum(c).over(slot), F.lit(0)) - F.coalesce(F.sum(c).over(before), F.lit(0)) for c, name in sums.items()
+    }).where("is_click").drop("_slot")
+
+
 def banner_performance(hits: DataFrame) -> DataFrame:
     """Daily internal-promotion impressions, clicks, click rate, orders, revenue and new customers.
 
     A visit's purchase hits are credited to every promotion clicked earlier
     in that visit. Instead of pairing clicks with purchases, each visit's
     first click per promotion, purchase hits and transaction ends are put in
-    one time order; a click's credit is the visit total minus the running sum
-    before it (revenue, purchases, and transactions whose last purchase comes
+    one time order; a click's credit is the sum of what comes after it (revenue, purchases, and transactions whose last purchase comes
     later). The few transactions with purchases in several visits of a day are
     joined to the clicks instead, so that each counts as one order.
     """
@@ -158,18 +177,7 @@ def banner_performance(hits: DataFrame) -> DataFrame:
                 F.lit(0).cast("decimal(18,2)").alias("revenue"), zero.alias("purchase"), F.lit(1).cast("long").alias("txn_end"))
     )
     events = clicks.unionByName(buys).unionByName(ends)
-    whole = Window.partitionBy(*visit)
-    before = Window.partitionBy(*visit).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-
-    def after(c):
-        return F.sum(c).over(whole) - F.coalesce(F.sum(c).over(before), F.lit(0))
-
-    credited = (
-        events.withColumn("_revenue", after("revenue"))
-        .withColumn("_purchases", after("purchase"))
-        .withColumn("_orders", after("txn_end"))
-        .where(F.col("is_click"))
-    )
+    credited = sums_after_clicks(events, visit, {"revenue": "_revenue", "purchase": "_purchases", "txn_end": "_orders"})
     goal_visits = v.where(F.col("goal_id") == 18).select(*visit).distinct().withColumn("_goal18", F.lit(True))
     credited = credited.join(goal_visits, visit, "left")
     split_orders = (
