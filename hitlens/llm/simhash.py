@@ -155,7 +155,8 @@ def close_fingerprints(distinct: DataFrame) -> DataFrame:
         "fingerprint", F.col("h.half"), F.explode(anchors(F.col("h.word"))).alias("word")).select(
         F.shiftleft("half", CODE_BITS + 1).bitwiseOR(F.col("word")).alias("anchor"), "fingerprint")
     sizes = sent.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    met = staged(sent.join(sizes, "anchor"), "anchors")
+    # the size of `sent` is estimated without its 31 or more rows for each fingerprint, so it would be broadcast however long it is
+    met = staged(sent.join(sizes.hint("merge"), "anchor"), "anchors")
     few = met.where(F.col("n") <= COMPARED_AT_ONCE).select("anchor", "fingerprint")
     compared = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_linked_at_anchors, "a long, b long")
 

@@ -79,6 +79,15 @@ def test_groups_equal_comparing_all(spark, monkeypatch, compared):
     assert all(len(g) == 1 for g in groups.values()) and len({min(g) for g in groups.values()}) == len(groups)
 
 
+def test_meeting_fingerprints_are_not_broadcast(spark, monkeypatch, capsys):
+    """Every fingerprint is sent to many anchors, so even a short list would be a large broadcast."""
+    staged = simhash.staged
+    monkeypatch.setattr(simhash, "staged", lambda df, name: df.explain() or staged(df, name))
+    simhash.close_fingerprints(spark.range(100).select(F.col("id").alias("fingerprint")))
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_documents(spark):
     texts = made_up_texts()
     rows = [(k if k % 20 else None, t, "x") for k, t in enumerate(texts, 1)]
