@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from hitlens.operators.hits import dedupe_hits
 from hitlens.plans import (
     acquisition, approx, carts, commerce, dashboards, engagement, grocery, marketing, reporting, traffic, users, visits,
 )
@@ -66,3 +67,9 @@ def test_library_never_cuts_lineage_locally():
     root = pathlib.Path(__file__).resolve().parent.parent / "hitlens"
     for path in root.rglob("*.py"):
         assert "localCheckpoint" not in path.read_text()
+
+
+def test_whole_hits_are_not_sorted_before_their_shuffle(spark, small):
+    plan = physical(dedupe_hits(read_hits(spark, small)))
+    above, _, below = plan.partition("Exchange hashpartitioning(hit_id")
+    assert "Sort" in above and "FileScan parquet" in below and "Sort" not in below
