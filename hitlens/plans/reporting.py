@@ -60,8 +60,9 @@ def landed_vs_computed_pages(pages: DataFrame, hits: DataFrame) -> DataFrame:
         .groupBy("view_id", "date", F.col("pagePath").alias("page_path"))
         .agg(F.sum("pageviews").alias("landed_pageviews"), F.sum("uniquePageviews").alias("landed_unique_pageviews"))
     )
-    scope = landed.select("view_id", "date").distinct()
-    v = assign_visits(hits.join(scope.select("view_id").distinct(), "view_id", "left_semi"), visit_fields=())
+    # broadcast, since a shuffle by view or day would put most hits into a few tasks
+    scope = F.broadcast(landed.select("view_id", "date").distinct())
+    v = assign_visits(hits.join(F.broadcast(scope.select("view_id").distinct()), "view_id", "left_semi"), visit_fields=())
     computed = (
         v.where(F.col("hit_type") == "pageview")
         .join(scope, ["view_id", "date"], "left_semi")

@@ -73,3 +73,15 @@ def test_whole_hits_are_not_sorted_before_their_shuffle(spark, small):
     plan = physical(dedupe_hits(read_hits(spark, small)))
     above, _, below = plan.partition("Exchange hashpartitioning(hit_id")
     assert "Sort" in above and "FileScan parquet" in below and "Sort" not in below
+
+
+def test_hits_are_not_shuffled_by_view_or_day(spark, small):
+    """However many landed pages there are, the few views and days they cover are broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical(reporting.landed_vs_computed_pages_job(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in plan.splitlines() if "LeftSemi" in line and "view_id" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
