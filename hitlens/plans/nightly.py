@@ -3,7 +3,9 @@
 Visits are assigned once, for the days that some report needs, and shared by
 all reports over them. Reports load side by side. Each one's rows are computed
 before its table is touched, so a report that fails leaves its table as it was
-and the others go on; the audit table tells what every load did.
+and the others go on; the audit table tells what every load did. Rows are
+gathered by the table's slices before they are written, so that a slice gets
+few files, however many tasks computed it.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from hitlens.sources.tables import read_hits, read_table
 
 AT_ONCE = 6
 REPORT_COLUMNS = (
-    "hit_type", "page_path", "content_group", "event_category", "event_action", "event_label", "search_term", "goal_id",
+    "hit_type", "device_category", "page_path", "content_group", "event_category", "event_action", "event_label", "search_term", "goal_id",
     "promo_id", "promo_name", "promo_creative", "promo_position", "promo_action", "list_name", "product_id", "product_action",
     "transaction_id", "revenue", "is_visit_last",
 )
@@ -119,7 +121,7 @@ class Sources:
         hits = hits_of_days(self.hits, self.since, self.as_of) if self.since else self.hits
         path = scratch_path(self.spark, "visits")
         fields = ("page_path", *VISIT_FIELDS)
-        assign_visits(hits, visit_fields=fields, columns=REPORT_COLUMNS).write.partitionBy("date").parquet(path)
+        assign_visits(hits, visit_fields=fields, columns=REPORT_COLUMNS).write.parquet(path)
         return self.spark.read.parquet(path)
 
     @cached_property
@@ -133,7 +135,7 @@ class Sources:
 
         if name == "app_attribution":
             return load.report(days(self.read("app_deliverables")), days(self.read("app_revenue_events")))
-        if getattr(load, "history_days", 0):
+        if getattr(load, "history_days", 0) and (first or self.since):
             hits = hits_of_days(self.hits, first, last, load.history_days) if first else self.hits
             return days(load.report(hits))
         with self._lock:
@@ -157,7 +159,7 @@ def _load(sources: Sources, name: str, load: Append | Replace, table: Stored, pa
     first, last = _days(load, table, sources.as_of)
     if first and first > last:
         return []
-    rows = shared(sources.rows(name, load, first, last))
+    rows = shared(sources.rows(name, load, first, last).hint("rebalance", *parts))
     batch = [*parts, *(["app_token"] if name == "app_attribution" else [])]
     counts = [(tuple(r)[: len(parts)], r[-2] if len(batch) > len(parts) else None, r[-1]) for r in rows.groupBy(*batch).count().collect()]
     if isinstance(load, Append):

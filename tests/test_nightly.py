@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,26 @@ def test_running_again_and_failing_change_nothing(spark, small, loaded):
     assert broken["app_attribution"].last_day == RUNS[1] - dt.timedelta(days=2)
     text = [r.text for r in spark.read.parquet(f"{root}/audit").where("job = 'trend_lists' and status = 'Nack'").collect()]
     assert len(text) == 1 and "unreadable" in text[0]
+
+
+def test_rows_from_many_tasks_make_one_file_a_day(spark, tmp_path):
+    rows = spark.sql("select date_add(date'2024-04-01', cast(id % 3 as int)) as date, id from range(90)").repartition(8)
+    sources = SimpleNamespace(spark=spark, as_of=RUNS[0], rows=lambda *_: rows)
+    for name in ("faq_events", "page_type_traffic"):
+        nightly._load(sources, name, nightly.LOADS[name], nightly.Stored(False, {}), f"{tmp_path}/{name}")
+        assert [len(list(day.glob("*.parquet"))) for day in (tmp_path / name).glob("date=*")] == [1, 1, 1]
+        assert spark.read.parquet(f"{tmp_path}/{name}").count() == 90
+
+
+def test_user_counts_of_a_first_load_share_its_visits(spark, small, tmp_path):
+    def read(name):
+        scans.append(name)
+        return read_table(spark, small, name)
+
+    scans = []
+    sources = nightly.Sources(spark, read, RUNS[0], f"{tmp_path}/first_hits")
+    for name in ("active_users_web", "active_users_total"):
+        load = nightly.LOADS[name]
+        got = sources.rows(name, load, None, RUNS[0])
+        assert differences(got, load.report(visible_hits(read_table(spark, small, "hits"), RUNS[0])).toPandas()) == ""
+    assert scans == ["hits"] and "_visits" in vars(sources)
